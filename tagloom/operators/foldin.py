@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagloom.functions.vectors import squared_norm
+from tagloom.operators.resolve import RESOLVED_REQUESTS_SQL
 from tagloom.operators.topk import top_k_inner_product
 
 
@@ -181,3 +182,55 @@ def fold_in_user_vectors(ratings: DataFrame, tag_factors: DataFrame, reg_param:
     """(user_id, features ARRAY<DOUBLE>, n_ratings) from ratings and tag factors."""
     eq = normal_equations(ratings, tag_factors, "user_id", "tag_id", rank)
     return solve_normal_equations(eq, "user_id", reg_param, rank)
+
+
+# Brute-force DuckDB forms of the fold-in queries: every (seed, candidate)
+# pair is scored and ranked.  Only usable at small scale; used as checks.
+_FOLD_IN_BASE_SQL = """
+dictionary AS (
+  SELECT tag_id, arg_max(tag_name, line_no) AS tag_name FROM hashtags GROUP BY tag_id
+), cand AS (
+  SELECT d.tag_id, d.tag_name, f.features::DOUBLE[] AS y
+  FROM dictionary d JOIN tag_factors f ON d.tag_id = f.id
+)"""
+
+RELATED_TAGS_FIXED_MODEL_SQL = f"""
+WITH resolved AS ({RESOLVED_REQUESTS_SQL}), {_FOLD_IN_BASE_SQL},
+seeds AS (
+  SELECT r.request_id, r.tag_id AS seed, f.features::DOUBLE[] AS ys
+  FROM resolved r JOIN tag_factors f ON r.tag_id = f.id
+), scored AS (
+  SELECT s.request_id, c.tag_id, c.tag_name,
+         3.0 * list_dot_product(s.ys, c.y) / (list_dot_product(s.ys, s.ys) + 0.01) AS score
+  FROM seeds s JOIN cand c ON c.tag_id <> s.seed
+)
+SELECT request_id, rank::INTEGER AS rank, tag_id, tag_name, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, tag_id) AS rank FROM scored
+) WHERE rank <= 20
+"""
+
+RECOMMEND_ALL_TAGS_FIXED_MODEL_SQL = f"""
+WITH {_FOLD_IN_BASE_SQL},
+scored AS (
+  SELECT s.tag_id AS seed_tag_id, c.tag_id, c.tag_name,
+         3.0 * list_dot_product(s.y, c.y) / (list_dot_product(s.y, s.y) + 0.01) AS score
+  FROM cand s JOIN cand c ON c.tag_id <> s.tag_id
+)
+SELECT seed_tag_id, rank::INTEGER AS rank, tag_id, tag_name, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY seed_tag_id ORDER BY score DESC, tag_id) AS rank FROM scored
+) WHERE rank <= 20
+"""
+
+RECOMMEND_FOR_USERS_FIXED_MODEL_SQL = f"""
+WITH {_FOLD_IN_BASE_SQL},
+rated AS (SELECT DISTINCT user_id, tag_id FROM tag_ratings),
+scored AS (
+  SELECT u.id AS user_id, c.tag_id, c.tag_name,
+         list_dot_product(u.features::DOUBLE[], c.y) AS prediction
+  FROM user_factors u CROSS JOIN cand c
+  WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = u.id AND r.tag_id = c.tag_id)
+)
+SELECT user_id, rank::INTEGER AS rank, tag_id, tag_name, prediction FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, tag_id) AS rank FROM scored
+) WHERE rank <= 20
+"""

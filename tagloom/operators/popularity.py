@@ -145,7 +145,7 @@ def upsert_post_counts(media: DataFrame) -> DataFrame:
 EXPLODE_RECOMMENDATIONS_SQL = """
 WITH ok AS (
   SELECT response_id, request_id, body FROM service_responses
-  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+  WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY'
 ), elems AS (
   SELECT response_id, request_id, unnest(range(json_array_length(body)::BIGINT)) AS position, body
   FROM ok

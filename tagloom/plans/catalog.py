@@ -38,6 +38,57 @@ def _test_rows(spark, tables_dir):
     )
 
 
+from tagloom.operators.foldin import RELATED_TAGS_FIXED_MODEL_SQL
+from tagloom.operators.popularity import EXPLODE_RECOMMENDATIONS_SQL, POST_COUNT_SQL
+
+EXPORT_RECOMMENDATION_LINES_SQL = (
+    "SELECT request_id, rank, '(' || tag_id || ',' || tag_name || ')' AS line FROM ("
+    + RELATED_TAGS_FIXED_MODEL_SQL + ")"
+)
+
+POPULAR_RELATED_TAGS_SQL = f"""
+WITH related AS ({RELATED_TAGS_FIXED_MODEL_SQL}),
+counts AS (SELECT tag_name, max({POST_COUNT_SQL}) AS post_count FROM tag_media GROUP BY tag_name),
+kept AS (
+  SELECT r.request_id, r.tag_id, r.tag_name, coalesce(c.post_count, 0) AS post_count
+  FROM related r LEFT JOIN counts c ON r.tag_name = c.tag_name
+  WHERE coalesce(c.post_count, 0) >= 50
+)
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY post_count DESC, tag_name, tag_id)::INTEGER
+         AS popularity_rank,
+       tag_id, tag_name, post_count
+FROM kept
+"""
+
+SERVICE_MODEL_AGREEMENT_SQL = f"""
+WITH items AS ({EXPLODE_RECOMMENDATIONS_SQL}),
+related AS ({RELATED_TAGS_FIXED_MODEL_SQL}),
+responses AS (
+  SELECT response_id, request_id FROM service_responses
+  WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY'
+),
+svc AS (SELECT DISTINCT response_id, request_id, tag_name FROM items),
+mdl AS (SELECT DISTINCT request_id, tag_name FROM related)
+SELECT r.response_id, r.request_id,
+  (SELECT count(*) FROM svc s WHERE s.response_id = r.response_id) AS n_service,
+  (SELECT count(*) FROM related m WHERE m.request_id = r.request_id) AS n_model,
+  (SELECT count(*) FROM svc s JOIN mdl m ON s.request_id = m.request_id AND s.tag_name = m.tag_name
+   WHERE s.response_id = r.response_id) AS n_common
+FROM responses r
+"""
+
+RESPONSE_STATUS_SUMMARY_SQL = """
+WITH labels AS (
+  SELECT value, arg_max(label, ord) AS label FROM code_lists WHERE list_name = 'http' GROUP BY value
+)
+SELECT s.http_status, l.label AS status_label, count(*) AS n_responses,
+       count(*) FILTER (WHERE CASE WHEN json_valid(s.body) THEN json_type(s.body) END = 'ARRAY') AS n_usable
+FROM service_responses s LEFT JOIN labels l ON s.http_status = l.value
+GROUP BY s.http_status, l.label
+"""
+
+
 # ---- ratings -------------------------------------------------------------
 
 def rating_stats_per_tag(spark, tables_dir):
