@@ -44,7 +44,11 @@ def post_count(payload: Column) -> Column:
 
 def payload_kind(payload: Column) -> Column:
     """What went wrong with a payload, the first matching kind or 'ok'."""
-    parsed = F.try_parse_json(payload)
+    return kind_from_parsed(payload, F.try_parse_json(payload))
+
+
+def kind_from_parsed(payload: Column, parsed: Column) -> Column:
+    """:func:`payload_kind` given the payload and its ``try_parse_json``."""
     raw = F.try_variant_get(parsed, "$.data.hashtag.edgeHashtagToMedia.count", "variant")
     kind = F.schema_of_variant(raw)
     as_text = F.try_variant_get(raw, "$", "string")

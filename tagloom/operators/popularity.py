@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.media import payload_kind, post_count
+from tagloom.functions.media import count_from_variant, count_variant, kind_from_parsed
 from tagloom.functions.ratings import day_key
 
 # DuckDB form of the count rules, over a view with a ``payload`` column.
@@ -35,7 +35,8 @@ EXTRACT_POST_COUNTS_SQL = f"SELECT tag_name, fetched_at, {POST_COUNT_SQL} AS pos
 
 def extract_post_counts(media: DataFrame) -> DataFrame:
     """(tag_name, fetched_at, post_count) per document, 0 when unreadable."""
-    return media.select("tag_name", "fetched_at", post_count(F.col("payload")).alias("post_count"))
+    parsed = media.select("tag_name", "fetched_at", count_variant(F.col("payload")).alias("_count"))
+    return parsed.select("tag_name", "fetched_at", count_from_variant(F.col("_count")).alias("post_count"))
 
 
 LOAD_POST_COUNTS_SQL = f"""
@@ -81,8 +82,9 @@ FROM k GROUP BY kind
 
 def media_payload_quality(media: DataFrame) -> DataFrame:
     """Documents and distinct names per kind of payload problem."""
+    parsed = media.select("tag_name", "payload", F.try_parse_json("payload").alias("_v"))
     return (
-        media.select("tag_name", payload_kind(F.col("payload")).alias("kind"))
+        parsed.select("tag_name", kind_from_parsed(F.col("payload"), F.col("_v")).alias("kind"))
         .groupBy("kind")
         .agg(F.count(F.lit(1)).alias("n_documents"), F.countDistinct("tag_name").alias("n_tag_names"))
     )
