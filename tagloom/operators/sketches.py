@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from tagloom.operators.ratings import valid_ratings
 
 
-def approx_tag_reach(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per tag (HyperLogLog++, relative error ``rsd``)."""
+def approx_tag_reach(ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct raters per tag.
+
+    Uses Spark's DataSketches HLL sketch: small tags keep an exact list of
+    hashed users, large tags a fixed-size sketch (2^14 slots, relative
+    standard error about 0.8%), and sketches of partitions are merged, so a
+    hot tag never gathers its users in one place.
+    """
     return valid_ratings(ratings).groupBy("tag_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("approx_users")
     )
 
 

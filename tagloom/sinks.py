@@ -38,6 +38,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a partitioned folder with its partition column typed by ``schema``
+    (partition discovery would otherwise turn 'yyyy-MM-dd' keys into dates)."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
