@@ -132,6 +132,13 @@ def _make_kernel(k: int, rank: int, numerator, has_den: bool, has_self: bool):
     return kernel
 
 
+def _sizes(queries: DataFrame, items: DataFrame) -> tuple[int, int]:
+    """Row counts of both inputs in one job; they size the blocks."""
+    sides = queries.select(F.lit(0).alias("side")).unionByName(items.select(F.lit(1).alias("side")))
+    counts = {r["side"]: r["n"] for r in sides.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return counts.get(0, 0), counts.get(1, 0)
+
+
 def top_k_inner_product(
     spark: SparkSession,
     queries: DataFrame,
@@ -154,8 +161,7 @@ def top_k_inner_product(
     """
     has_den = "den" in queries.columns
     has_self = "self_id" in queries.columns
-    n_items = items.count()
-    n_queries = queries.count()
+    n_queries, n_items = _sizes(queries, items)
     if n_items == 0 or n_queries == 0:
         return spark.createDataFrame([], _CELL_SCHEMA.add("rank", T.IntegerType()))
     item_blocks = max(1, math.ceil(n_items / items_per_block))
