@@ -150,3 +150,29 @@ def upsert_tag_dictionary(hashtags: DataFrame, new_tags: DataFrame) -> DataFrame
         .agg(F.max_by(F.struct("tag_name", "source"), "_order").alias("_w"))
         .select("tag_id", "_w.tag_name", "_w.source")
     )
+
+
+def dictionary_rows(hashtags: DataFrame) -> DataFrame:
+    """Existing dictionary lines as mergeable rows with their order key."""
+    return hashtags.select(
+        "tag_id", "tag_name", F.lit("dictionary").alias("source"),
+        F.struct(F.lit(0).alias("is_new"), F.lit("").alias("file_name"), F.col("line_no")).alias("_order"),
+    )
+
+
+def uploaded_rows(new_tags: DataFrame) -> DataFrame:
+    """Accepted uploaded tag lines as mergeable rows; they sort after every
+    existing line, by file name and then line number."""
+    return new_tags.select(
+        "tag_id", "tag_name", F.lit("upload").alias("source"),
+        F.struct(F.lit(1).alias("is_new"), F.col("file_name"), F.col("line_no")).alias("_order"),
+    )
+
+
+def combine_dictionary(current: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Fold mergeable rows into a dictionary table: per id, the row with the
+    largest order key wins.  Associative, so batches can be merged one by one."""
+    both = rows if current is None else current.unionByName(rows)
+    return both.groupBy("tag_id").agg(
+        F.max_by(F.struct("tag_name", "source"), "_order").alias("_w"), F.max("_order").alias("_order")
+    ).select("tag_id", "_w.tag_name", "_w.source", "_order")
