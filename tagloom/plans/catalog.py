@@ -369,3 +369,26 @@ def related_tags_batch(spark, tables_dir):
         spark, _t(spark, tables_dir, "tag_ratings"), _t(spark, tables_dir, "hashtags"),
         _t(spark, tables_dir, "tag_requests"),
     )
+
+
+def tune_factor_model(spark, tables_dir):
+    from tagloom.plans import training
+
+    return training.tune_factor_model(spark, _t(spark, tables_dir, "tag_ratings"))
+
+
+def train_factor_model_resumable(spark, tables_dir):
+    from tagloom.plans import training
+    from tagloom.session import new_work_path
+
+    train = split_ratings(_t(spark, tables_dir, "tag_ratings")).where("is_train").select("user_id", "tag_id", "rating")
+    model = training.train_resumable(spark, train, new_work_path(spark, "train_factor_model_resumable"))
+    return model_plans.factor_table(model)
+
+
+def nightly_model_refresh(spark, tables_dir):
+    from tagloom.plans import nightly
+    from tagloom.session import new_work_path
+
+    paths = nightly.refresh(spark, tables_dir, new_work_path(spark, "nightly_model_refresh"))
+    return spark.read.parquet(paths["related_tags"])
