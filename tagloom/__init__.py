@@ -17,3 +17,20 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    The Arrow kernels (top-k scoring, batched solves) are functions of this
+    package.  Pickling them by value means executors need only NumPy, pandas
+    and PyArrow, not an installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagloom.session import default_parallelism
+from tagloom.session import default_parallelism, ensure_checkpoint_dir
 
 _CELL_SCHEMA = T.StructType([
     T.StructField("qid", T.LongType()),
@@ -38,8 +38,9 @@ _CELL_SCHEMA = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 
-# Scores computed per kernel call: bounds the memory of one chunk.
-_CHUNK_CELLS = 2_000_000
+# Scores computed per chunk of queries: small enough for the working
+# buffers to stay in cache, which makes the element-wise passes fast.
+_CHUNK_CELLS = 250_000
 
 
 def _matrix(series: pd.Series, rank: int) -> np.ndarray:
@@ -52,7 +53,8 @@ def _select_top_k(scores: np.ndarray, k: int) -> np.ndarray:
     """Boolean mask of the k largest scores per row, ties to the lower column.
 
     Columns are sorted by item id, so among equal scores at the cut the
-    leftmost (smallest id) columns are kept.
+    leftmost (smallest id) columns are kept.  Only rows with more tied values
+    at the cut than places left need the running count.
     """
     n = scores.shape[1]
     if n <= k:
@@ -60,8 +62,13 @@ def _select_top_k(scores: np.ndarray, k: int) -> np.ndarray:
     kth = np.partition(scores, n - k, axis=1)[:, n - k][:, None]
     above = scores > kth
     equal = scores == kth
-    room = k - above.sum(axis=1, keepdims=True)
-    return above | (equal & (np.cumsum(equal, axis=1) <= room))
+    room = k - above.sum(axis=1)
+    keep = above | equal
+    crowded = np.nonzero(equal.sum(axis=1) > room)[0]
+    if len(crowded):
+        eq = equal[crowded]
+        keep[crowded] = above[crowded] | (eq & (np.cumsum(eq, axis=1) <= room[crowded, None]))
+    return keep
 
 
 def _make_kernel(k: int, rank: int, numerator, has_den: bool, has_self: bool):
@@ -95,12 +102,16 @@ def _make_kernel(k: int, rank: int, numerator, has_den: bool, has_self: bool):
 
         out_q, out_i, out_d, out_s = [], [], [], []
         chunk = max(1, _CHUNK_CELLS // max(1, len(item_ids)))
+        mt = np.ascontiguousarray(m.T)
         for start in range(0, len(qids), chunk):
             stop = min(len(qids), start + chunk)
             qc = q[start:stop]
-            dots = np.zeros((stop - start, len(item_ids)), dtype=np.float64)
-            for j in range(rank):
-                dots += np.multiply.outer(qc[:, j], m[:, j])
+            # Sum of element products in index order, as the SQL dot product.
+            dots = np.multiply(qc[:, 0, None], mt[0][None, :])
+            term = np.empty_like(dots)
+            for j in range(1, rank):
+                np.multiply(qc[:, j, None], mt[j][None, :], out=term)
+                dots += term
             if numerator is None:
                 scores = dots.copy()
             elif den is not None:
@@ -161,6 +172,14 @@ def top_k_inner_product(
     """
     has_den = "den" in queries.columns
     has_self = "self_id" in queries.columns
+    # Materialise both inputs once in the shared checkpoint folder: their
+    # sizes pick the block counts, the scoring job then reads them without
+    # recomputing their upstream plans, and a lost executor recovers from
+    # the checkpoint rather than from the original scans.
+    ensure_checkpoint_dir(spark)
+    q_cols = ["qid", "qvec"] + (["den"] if has_den else []) + (["self_id"] if has_self else [])
+    queries = queries.select(*q_cols).checkpoint()
+    items = items.select("item_id", "ivec").checkpoint()
     n_queries, n_items = _sizes(queries, items)
     if n_items == 0 or n_queries == 0:
         return spark.createDataFrame([], _CELL_SCHEMA.add("rank", T.IntegerType()))
@@ -170,9 +189,8 @@ def top_k_inner_product(
         min(math.ceil(default_parallelism(spark) / item_blocks), max(1, n_queries // 256)),
     )
 
-    q_cols = ["qid", "qvec"] + (["den"] if has_den else []) + (["self_id"] if has_self else [])
     q = (
-        queries.select(*q_cols)
+        queries
         .withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(query_blocks)).cast("int"))
         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))))
     )
