@@ -88,6 +88,14 @@ def related_tags_for_requests(
     )
 
 
+def as_tag_lists(related: DataFrame, key: str = "request_id") -> DataFrame:
+    """One row per ``key`` with its tag names in rank order, the shape of a
+    recommendation service response.  Each list holds at most k names."""
+    return related.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "tag_name"))).alias("_ranked")
+    ).select(key, F.col("_ranked.tag_name").alias("tags"))
+
+
 def recommend_for_users(
     spark: SparkSession,
     user_factors: DataFrame,
@@ -234,3 +242,9 @@ SELECT user_id, rank::INTEGER AS rank, tag_id, tag_name, prediction FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, tag_id) AS rank FROM scored
 ) WHERE rank <= 20
 """
+
+RELATED_TAG_LISTS_SQL = f"""
+SELECT request_id, list(tag_name ORDER BY rank) AS tags
+FROM ({RELATED_TAGS_FIXED_MODEL_SQL})
+GROUP BY request_id
+"""

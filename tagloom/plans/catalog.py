@@ -226,6 +226,10 @@ def related_tags_fixed_model(spark, tables_dir):
     )
 
 
+def related_tag_lists(spark, tables_dir):
+    return foldin.as_tag_lists(related_tags_fixed_model(spark, tables_dir))
+
+
 def recommend_all_tags_fixed_model(spark, tables_dir):
     dictionary = _dictionary(spark, tables_dir)
     return foldin.related_for_seed_tags(

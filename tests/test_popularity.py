@@ -54,3 +54,19 @@ def test_explode_keeps_positions_and_repeats(spark):
     )
     got = sorted((r["position"], r["tag_name"]) for r in popularity.explode_recommendations(responses).collect())
     assert got == [(0, "a"), (2, "b"), (3, "a"), (5, "é")]
+
+
+def test_read_media_documents_from_json_lines(spark, scratch):
+    from tagloom.sources.media import read_media_documents
+
+    # Documents made up for the test, one JSON object per line, one broken.
+    docs = [
+        '{"tag_name":"cat","fetched_at":"2026-01-02T03:04:05","data":{"hashtag":{"edgeHashtagToMedia":{"count":120,"edges":[{"node":{"caption":"x"}}]}}}}',
+        '{"tag_name":"dog","fetched_at":"2026-01-02T03:04:05","data":{"hashtag":{"edgeHashtagToMedia":{"count":"77"}}}}',
+        '{"tag_name":"emu","fetched_at":"2026-01-02T03:04:05","data":{}}',
+        '{"tag_name":"yak","data":{"hashtag":{"edgeHashtagToMedia":{"count":',
+    ]
+    with open(f"{scratch}/media.json", "w") as f:
+        f.write("\n".join(docs) + "\n")
+    got = {r["tag_name"]: r["post_count"] for r in read_media_documents(spark, scratch).collect()}
+    assert got == {"cat": 120, "dog": 77, "emu": 0, None: 0}
