@@ -12,6 +12,7 @@ overwrites.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.errors import AnalysisException
@@ -51,23 +52,48 @@ def try_read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_new_files(spark: SparkSession, df: DataFrame, path: str, file_col: str = "file_name") -> int:
-    """Append the rows of files not yet in the table at ``path``.
+def _manifest_path(path: str) -> str:
+    return f"{path.rstrip('/')}/_loads"
+
 
-    Uploaded files are immutable, so a file already present is skipped whole;
-    re-running a load adds no rows.  Returns the number of new files.
+def append_new_files(spark: SparkSession, df: DataFrame, path: str, file_col: str = "file_name") -> int:
+    """Append the rows of files not yet loaded into the table at ``path``.
+
+    Uploaded files are immutable, so a file already loaded is skipped whole
+    and re-running a load adds no rows.  The check reads only a small
+    manifest of (load_id, file name), never the table itself.  New rows are
+    written under a fresh ``load_id`` partition first and committed by the
+    manifest entry afterwards; :func:`read_loaded` shows committed loads
+    only, so a load interrupted between the two writes leaves nothing
+    visible and is simply loaded again.  Returns the number of new files.
     """
-    existing = try_read(spark, path)
+    manifest = try_read(spark, _manifest_path(path))
     new = df
-    if existing is not None:
-        loaded = existing.select(file_col).distinct()
-        new = df.join(loaded, file_col, "left_anti")
-    n_files = new.select(file_col).distinct().count()
+    if manifest is not None:
+        new = df.join(manifest.select(file_col).distinct(), file_col, "left_anti")
+    load_id = uuid.uuid4().hex
+    new.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(path)
+    written = try_read(spark, f"{path.rstrip('/')}/load_id={load_id}")
+    if written is None:
+        return 0
+    files = written.select(file_col).distinct().withColumn("load_id", F.lit(load_id)).persist()
+    n_files = files.count()
     if n_files:
-        new.write.mode("append").parquet(path)
+        files.write.mode("append").parquet(_manifest_path(path))
+    files.unpersist()
     return n_files
 
 
+def read_loaded(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of committed loads of a table written by :func:`append_new_files`."""
+    manifest = try_read(spark, _manifest_path(path))
+    if manifest is None:
+        return None
+    table = spark.read.parquet(path)
+    committed = manifest.select("load_id").distinct()
+    return table.join(committed, "load_id", "left_semi").drop("load_id")
+
+
 def _log_path(path: str) -> str:
     return f"{path.rstrip('/')}/_commits"
 

@@ -34,7 +34,8 @@ def test_append_new_files_is_idempotent(spark, scratch):
     assert sinks.append_new_files(spark, df, f"{scratch}/t") == 0
     more = df.union(spark.createDataFrame([("posts-3.csv", 1, 8)], df.schema))
     assert sinks.append_new_files(spark, more, f"{scratch}/t") == 1
-    assert spark.read.parquet(f"{scratch}/t").count() == 4
+    assert sinks.read_loaded(spark, f"{scratch}/t").count() == 4
+    assert sorted(sinks.read_loaded(spark, f"{scratch}/t").columns) == ["file_name", "line_no", "user_id"]
 
 
 def test_latest_rating_merges_in_batches(spark, data_dir, scratch):
