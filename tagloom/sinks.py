@@ -153,3 +153,45 @@ def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], D
         return kept.unionByName(batch)
 
     return combine
+
+
+def merge_partitions(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    partition_col: str,
+    combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+) -> int:
+    """Merge ``batch`` into a partitioned table, rewriting only the
+    partitions the batch touches; returns how many were rewritten.
+
+    The table at ``path`` is partitioned by ``partition_col`` (a day, or a
+    hash bucket of the key).  The touched partition values (bounded by the
+    number of partitions, not by the data) select the current rows with
+    partition pruning; ``combine(current, batch)`` gives their new content,
+    which is materialised in the checkpoint folder and then replaces exactly
+    those partitions (dynamic partition overwrite).  ``combine`` must give
+    the same result when a batch is applied twice (replace-by-key with
+    absolute values, or a maximum), so a replayed micro-batch changes
+    nothing.
+    """
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not touched:
+        return 0
+    current = try_read(spark, path)
+    if current is not None:
+        current = current.where(F.col(partition_col).isin(touched))
+    # One task per partition value writes it, so each rewrite is one file.
+    merged = combine(current, batch).repartition(partition_col).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    return len(touched)
+
+
+def key_bucket(cols: list[str], n_buckets: int) -> F.Column:
+    """A stable hash bucket of the key columns, used as a partition column."""
+    return F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int")
