@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagloom.functions.vectors import dot
 from tagloom.session import default_parallelism, ensure_checkpoint_dir
 
 _CELL_SCHEMA = T.StructType([
@@ -219,3 +220,22 @@ def top_k_inner_product(
         return cells.withColumn("rank", F.row_number().over(w))
     w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("item_id"))
     return cells.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def top_k_for_vector(items: DataFrame, vector: list[float], k: int, exclude_ids: list[int] = ()) -> DataFrame:
+    """The k items with the largest dot product with one known vector.
+
+    Used when there is a single query: the vector (rank values) is a
+    literal, every item is scored by the unrolled dot product inside
+    generated code, and ``orderBy(...).limit(k)`` keeps k rows per partition
+    before merging them.  Returns (item_id, dot, rank); ties go to the
+    smaller id, and ``exclude_ids`` are never returned.
+    """
+    lit_vec = F.array(*[F.lit(float(v)).cast("float") for v in vector])
+    scored = items.withColumn("dot", dot(F.col("ivec"), lit_vec, len(vector)))
+    if exclude_ids:
+        scored = scored.where(~F.col("item_id").isin([int(i) for i in exclude_ids]))
+    scored = scored.where(~F.isnan("dot"))
+    top = scored.orderBy(F.desc("dot"), F.asc("item_id")).limit(k).select("item_id", "dot")
+    # ``top`` holds at most k rows, so the unpartitioned window is bounded.
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("dot"), F.asc("item_id"))))

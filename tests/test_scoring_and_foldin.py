@@ -104,3 +104,15 @@ def test_scoring_plan_has_no_python(spark):
     df = scoring.predict_pairs(pairs, _factors(spark, USER_FACTORS), _factors(spark, TAG_FACTORS), 2)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
+
+
+def test_top_k_for_vector_matches_brute_force(spark):
+    from tagloom.operators.topk import top_k_for_vector
+
+    rng = np.random.default_rng(5)
+    items = [(int(i), [float(v) for v in rng.integers(-2, 3, size=4)]) for i in range(1, 80)]
+    vector = [1.0, -1.0, 2.0, 0.5]
+    i_df = spark.createDataFrame(items, "item_id BIGINT, ivec ARRAY<FLOAT>")
+    got = [(r["rank"], r["item_id"], r["dot"]) for r in top_k_for_vector(i_df, vector, 7, [3]).orderBy("rank").collect()]
+    cands = sorted(((-sum(a * b for a, b in zip(vector, v)), i) for i, v in items if i != 3))[:7]
+    assert got == [(r + 1, i, -d) for r, (d, i) in enumerate(cands)]
