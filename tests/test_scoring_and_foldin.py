@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tagloom.operators import foldin, scoring
 from tagloom.operators.topk import top_k_inner_product
