@@ -41,9 +41,13 @@ def related_for_seed_tags(
     seed_rating: float = 3.0,
     reg_param: float = 0.01,
     rank: int = 8,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Top-k related dictionary tags per distinct seed tag.
 
+    ``candidates`` may pass :func:`candidate_tags` already materialised (it
+    is then not written again).
+
     Returns (seed_tag_id, rank, tag_id, tag_name, score); seeds without
     factors give no rows and the seed itself is never returned.
     """
@@ -55,8 +59,8 @@ def related_for_seed_tags(
         .withColumn("self_id", F.col("qid"))
     )
     top = top_k_inner_product(
-        spark, queries, candidate_tags(dictionary, tag_factors), k, rank,
-        numerator=float(seed_rating),
+        spark, queries, candidates if candidates is not None else candidate_tags(dictionary, tag_factors),
+        k, rank, numerator=float(seed_rating), items_materialized=candidates is not None,
     )
     names = dictionary.select(F.col("tag_id").alias("item_id"), "tag_name")
     return top.join(names, "item_id").select(
@@ -77,11 +81,12 @@ def related_tags_for_requests(
     seed_rating: float = 3.0,
     reg_param: float = 0.01,
     rank: int = 8,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """(request_id, rank, tag_id, tag_name, score) for every resolved request."""
     seeds = resolved.where(F.col("tag_id").isNotNull()).select("request_id", "tag_id")
     related = related_for_seed_tags(
-        spark, seeds, dictionary, tag_factors, k, seed_rating, reg_param, rank
+        spark, seeds, dictionary, tag_factors, k, seed_rating, reg_param, rank, candidates
     )
     return seeds.withColumnRenamed("tag_id", "seed_tag_id").join(related, "seed_tag_id").select(
         "request_id", "rank", "tag_id", "tag_name", "score"

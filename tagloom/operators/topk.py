@@ -162,6 +162,7 @@ def top_k_inner_product(
     numerator: float | None = None,
     items_per_block: int = 50_000,
     queries_per_block: int = 20_000,
+    items_materialized: bool = False,
 ) -> DataFrame:
     """The k best items per query by score, as (qid, item_id, dot, score, rank).
 
@@ -170,6 +171,8 @@ def top_k_inner_product(
     ``numerator * dot / den``.  ``self_id`` is never returned for its query.
     ``items``: item_id BIGINT, ivec ARRAY.  ``exclusions``: (qid, item_id)
     pairs that are never returned.  Vectors have ``rank`` elements.
+    ``items_materialized`` says ``items`` is already checkpointed (for
+    example a static candidate table reused by every micro-batch).
     """
     has_den = "den" in queries.columns
     has_self = "self_id" in queries.columns
@@ -180,7 +183,9 @@ def top_k_inner_product(
     ensure_checkpoint_dir(spark)
     q_cols = ["qid", "qvec"] + (["den"] if has_den else []) + (["self_id"] if has_self else [])
     queries = queries.select(*q_cols).checkpoint()
-    items = items.select("item_id", "ivec").checkpoint()
+    items = items.select("item_id", "ivec")
+    if not items_materialized:
+        items = items.checkpoint()
     n_queries, n_items = _sizes(queries, items)
     if n_items == 0 or n_queries == 0:
         return spark.createDataFrame([], _CELL_SCHEMA.add("rank", T.IntegerType()))
@@ -214,10 +219,7 @@ def top_k_inner_product(
 
     kernel = _make_kernel(k, rank, numerator, has_den, has_self)
     cells = q.groupBy("qb", "ib").cogroup(i.groupBy("qb", "ib")).applyInPandas(kernel, _CELL_SCHEMA)
-    if item_blocks == 1:
-        # One item block: the cell already holds each query's final top k.
-        w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("item_id"))
-        return cells.withColumn("rank", F.row_number().over(w))
+    # Each cell gives at most k rows per query; keep the k best across cells.
     w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("item_id"))
     return cells.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
