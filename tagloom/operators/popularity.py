@@ -178,6 +178,17 @@ def explode_recommendations(responses: DataFrame) -> DataFrame:
     )
 
 
+def explode_tag_lists(responses: DataFrame, tags_col: str = "tags") -> DataFrame:
+    """One row per element of an already parsed ARRAY<STRING> of tag names,
+    with its 0-based ``position``; null elements are skipped."""
+    return (
+        responses.select("*", F.posexplode(tags_col).alias("position", "tag_name"))
+        .drop(tags_col)
+        .where(F.col("tag_name").isNotNull())
+        .withColumn("position", F.col("position").cast("int"))
+    )
+
+
 def is_json_array(text_col) -> "F.Column":
     parsed = F.try_parse_json(text_col)
     return F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY"), F.lit(False))

@@ -70,3 +70,9 @@ def test_read_media_documents_from_json_lines(spark, scratch):
         f.write("\n".join(docs) + "\n")
     got = {r["tag_name"]: r["post_count"] for r in read_media_documents(spark, scratch).collect()}
     assert got == {"cat": 120, "dog": 77, "emu": 0, None: 0}
+
+
+def test_explode_tag_lists(spark):
+    df = spark.createDataFrame([(1, ["a", None, "b", "a"]), (2, [])], "request_id BIGINT, tags ARRAY<STRING>")
+    got = sorted((r["request_id"], r["position"], r["tag_name"]) for r in popularity.explode_tag_lists(df).collect())
+    assert got == [(1, 0, "a"), (1, 2, "b"), (1, 3, "a")]
