@@ -188,7 +188,8 @@ def top_k_inner_product(
         items = items.checkpoint()
     n_queries, n_items = _sizes(queries, items)
     if n_items == 0 or n_queries == 0:
-        return spark.createDataFrame([], _CELL_SCHEMA.add("rank", T.IntegerType()))
+        empty = T.StructType(_CELL_SCHEMA.fields + [T.StructField("rank", T.IntegerType())])
+        return spark.createDataFrame([], empty)
     item_blocks = max(1, math.ceil(n_items / items_per_block))
     query_blocks = max(
         math.ceil(n_queries / queries_per_block),

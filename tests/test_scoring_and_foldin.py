@@ -115,3 +115,21 @@ def test_top_k_for_vector_matches_brute_force(spark):
     got = [(r["rank"], r["item_id"], r["dot"]) for r in top_k_for_vector(i_df, vector, 7, [3]).orderBy("rank").collect()]
     cands = sorted(((-sum(a * b for a, b in zip(vector, v)), i) for i, v in items if i != 3))[:7]
     assert got == [(r + 1, i, -d) for r, (d, i) in enumerate(cands)]
+
+
+def test_top_k_with_empty_inputs_then_normal_call(spark):
+    empty_q = spark.createDataFrame([], "qid BIGINT, qvec ARRAY<FLOAT>")
+    items = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "item_id BIGINT, ivec ARRAY<FLOAT>")
+    for _ in range(2):
+        out = top_k_inner_product(spark, empty_q, items, 5, 2)
+        assert out.count() == 0 and out.columns == ["qid", "item_id", "dot", "score", "rank"]
+    q = spark.createDataFrame([(7, [2.0, 1.0])], "qid BIGINT, qvec ARRAY<FLOAT>")
+    got = [(r["rank"], r["item_id"]) for r in top_k_inner_product(spark, q, items, 5, 2).orderBy("rank").collect()]
+    assert got == [(1, 1), (2, 2)]
+
+
+def test_unresolved_requests_give_no_rows(spark):
+    dictionary = spark.createDataFrame(DICTIONARY, "tag_id BIGINT, tag_name STRING")
+    resolved = spark.createDataFrame([(1, None), (2, None)], "request_id BIGINT, tag_id BIGINT")
+    out = foldin.related_tags_for_requests(spark, resolved, dictionary, _factors(spark, TAG_FACTORS), rank=2)
+    assert out.count() == 0
