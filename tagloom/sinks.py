@@ -180,7 +180,11 @@ def merge_partitions(
         return 0
     current = try_read(spark, path)
     if current is not None:
-        current = current.where(F.col(partition_col).isin(touched))
+        values = [v for v in touched if v is not None]
+        selected = F.col(partition_col).isin(values) if values else F.lit(False)
+        if len(values) < len(touched):
+            selected = selected | F.col(partition_col).isNull()
+        current = current.where(selected)
     # One task per partition value writes it, so each rewrite is one file.
     merged = combine(current, batch).repartition(partition_col).checkpoint()
     (

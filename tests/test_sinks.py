@@ -79,3 +79,16 @@ def test_replace_by_key(spark, scratch):
     assert sorted(tuple(r) for r in sinks.read_keyed_table(spark, f"{scratch}/kv").collect()) == [
         (1, "a"), (2, "c"), (3, "d")
     ]
+
+
+def test_merge_partitions_keeps_untouched_rows_and_null_partition(spark, scratch):
+    schema = "k INT, v STRING, p STRING"
+    first = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", None)], schema)
+    path = f"{scratch}/parts"
+    assert sinks.merge_partitions(spark, first, path, "p", sinks.replace_by_key(["k"])) == 3
+    update = spark.createDataFrame([(4, "d", None), (1, "z", "x")], schema)
+    assert sinks.merge_partitions(spark, update, path, "p", sinks.replace_by_key(["k"])) == 2
+    # Applying the same update again changes nothing.
+    sinks.merge_partitions(spark, update, path, "p", sinks.replace_by_key(["k"]))
+    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).select("k", "v", "p").collect())
+    assert got == [(1, "z", "x"), (2, "b", "y"), (3, "c", None), (4, "d", None)]
