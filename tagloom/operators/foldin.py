@@ -131,6 +131,36 @@ def recommend_for_users(
     )
 
 
+def recommend_for_new_users(
+    spark: SparkSession,
+    ratings: DataFrame,
+    user_factors: DataFrame,
+    dictionary: DataFrame,
+    tag_factors: DataFrame,
+    k: int = 20,
+    reg_param: float = 0.01,
+    rank: int = 8,
+) -> DataFrame:
+    """The k best unrated tags of users the saved model does not know.
+
+    Users with valid ratings but no ``user_factors`` row are folded in from
+    their ratings and the saved tag factors (:func:`fold_in_user_vectors`),
+    then scored like saved users; every tag they rated is excluded.
+    Returns (user_id, rank, tag_id, tag_name, prediction).
+    """
+    known = user_factors.select(F.col("id").alias("user_id"))
+    new_ratings = ratings.join(known, "user_id", "left_anti")
+    valid = new_ratings.where(
+        F.col("rating").isNotNull() & ~F.isnan("rating") & (F.abs("rating") != F.lit(float("inf")))
+    )
+    vectors = fold_in_user_vectors(valid, tag_factors, reg_param, rank).select(
+        F.col("user_id").alias("id"), "features"
+    )
+    return recommend_for_users(
+        spark, vectors, dictionary, tag_factors, new_ratings.select("user_id", "tag_id"), k, rank
+    )
+
+
 def _pair_index(rank: int):
     return [(i, j) for i in range(rank) for j in range(i, rank)]
 

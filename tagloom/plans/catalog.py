@@ -247,6 +247,16 @@ def recommend_for_users_fixed_model(spark, tables_dir):
     )
 
 
+def recommend_for_new_users(spark, tables_dir):
+    return foldin.recommend_for_new_users(
+        spark,
+        _t(spark, tables_dir, "tag_ratings"),
+        _t(spark, tables_dir, "user_factors"),
+        _dictionary(spark, tables_dir),
+        _t(spark, tables_dir, "tag_factors"),
+    )
+
+
 def fold_in_user_vectors(spark, tables_dir):
     valid = rating_ops.valid_ratings(_t(spark, tables_dir, "tag_ratings"))
     return foldin.fold_in_user_vectors(valid, _t(spark, tables_dir, "tag_factors"))

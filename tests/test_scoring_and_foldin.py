@@ -133,3 +133,26 @@ def test_unresolved_requests_give_no_rows(spark):
     resolved = spark.createDataFrame([(1, None), (2, None)], "request_id BIGINT, tag_id BIGINT")
     out = foldin.related_tags_for_requests(spark, resolved, dictionary, _factors(spark, TAG_FACTORS), rank=2)
     assert out.count() == 0
+
+
+def test_recommend_for_new_users_brute_force(spark):
+    rng = np.random.default_rng(11)
+    tag_rows = [(t, [float(v) for v in rng.normal(size=3).astype(np.float32)]) for t in range(1, 25)]
+    dictionary = spark.createDataFrame([(t, f"t{t}") for t in range(1, 23)], "tag_id BIGINT, tag_name STRING")
+    # Users 1-3 are known to the saved model; 7 and 8 are new, 8 also has a NaN rating.
+    ratings = [(u, int(t), float(rng.integers(1, 6))) for u in (1, 2, 3, 7, 8) for t in rng.choice(range(1, 25), 6, replace=False)]
+    ratings.append((8, 21, float("nan")))
+    r_df = spark.createDataFrame(ratings, "user_id BIGINT, tag_id BIGINT, rating DOUBLE")
+    users = spark.createDataFrame([(u, [0.1, 0.2, 0.3]) for u in (1, 2, 3)], "id BIGINT, features ARRAY<FLOAT>")
+    got = foldin.recommend_for_new_users(spark, r_df, users, dictionary, _factors(spark, tag_rows), k=5, rank=3)
+    rows = sorted((r["user_id"], r["rank"], r["tag_id"]) for r in got.collect())
+    y = {t: np.array(v, dtype=np.float32).astype(np.float64) for t, v in tag_rows}
+    expected = []
+    for u in (7, 8):
+        mine = [(t, r) for uu, t, r in ratings if uu == u and not np.isnan(r)]
+        Y = np.array([y[t] for t, _ in mine])
+        x = np.linalg.solve(Y.T @ Y + 0.01 * len(mine) * np.eye(3), Y.T @ np.array([r for _, r in mine]))
+        rated = {t for uu, t, _ in ratings if uu == u}
+        cands = sorted(((-float(x @ y[t]), t) for t in range(1, 23) if t not in rated))
+        expected += [(u, i + 1, t) for i, (_, t) in enumerate(cands[:5])]
+    assert rows == sorted(expected)
