@@ -44,10 +44,9 @@ _CELL_SCHEMA = T.StructType([
 _CHUNK_CELLS = 250_000
 
 
-def _matrix(series: pd.Series, rank: int) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, rank), dtype=np.float64)
-    return np.stack(series.to_numpy()).astype(np.float64, copy=False).reshape(len(series), rank)
+def _matrix(pdf: pd.DataFrame, prefix: str, rank: int) -> np.ndarray:
+    """The vectors of a cell as a dense (rows x rank) float64 matrix."""
+    return np.column_stack([pdf[f"{prefix}{j}"].to_numpy(np.float64) for j in range(rank)]).reshape(len(pdf), rank)
 
 
 def _select_top_k(scores: np.ndarray, k: int) -> np.ndarray:
@@ -79,9 +78,9 @@ def _make_kernel(k: int, rank: int, numerator, has_den: bool, has_self: bool):
             return pd.DataFrame({f.name: [] for f in _CELL_SCHEMA.fields})
         items = items.sort_values("item_id", kind="stable")
         item_ids = items["item_id"].to_numpy(np.int64)
-        m = _matrix(items["ivec"], rank)
+        m = _matrix(items, "i", rank)
         qids = qpdf["qid"].to_numpy(np.int64)
-        q = _matrix(qpdf["qvec"], rank)
+        q = _matrix(qpdf, "q", rank)
         den = qpdf["den"].to_numpy(np.float64) if has_den else None
         self_ids = qpdf["self_id"].to_numpy(np.int64) if has_self else None
 
@@ -181,9 +180,14 @@ def top_k_inner_product(
     # recomputing their upstream plans, and a lost executor recovers from
     # the checkpoint rather than from the original scans.
     ensure_checkpoint_dir(spark)
-    q_cols = ["qid", "qvec"] + (["den"] if has_den else []) + (["self_id"] if has_self else [])
-    queries = queries.select(*q_cols).checkpoint()
-    items = items.select("item_id", "ivec")
+    # Vectors travel as ``rank`` scalar columns: Arrow hands primitive
+    # columns to pandas without per-row objects, which matters for the
+    # exclusion rows that share the item side of the cogroup.
+    q_cols = ["qid"] + (["den"] if has_den else []) + (["self_id"] if has_self else [])
+    q_vec = [F.col("qvec").getItem(j).cast("double").alias(f"q{j}") for j in range(rank)]
+    i_vec = [F.col("ivec").getItem(j).cast("float").alias(f"i{j}") for j in range(rank)]
+    queries = queries.select(*q_cols, *q_vec).checkpoint()
+    items = items.select("item_id", *i_vec)
     if not items_materialized:
         items = items.checkpoint()
     n_queries, n_items = _sizes(queries, items)
@@ -204,14 +208,15 @@ def top_k_inner_product(
     i = (
         items.select(
             F.lit(0).alias("kind"), "item_id", F.lit(None).cast("bigint").alias("qid"),
-            F.col("ivec").cast("array<float>").alias("ivec"),
+            *[f"i{j}" for j in range(rank)],
         )
         .withColumn("ib", F.pmod(F.xxhash64("item_id"), F.lit(item_blocks)).cast("int"))
         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     )
     if exclusions is not None:
         e = exclusions.select(
-            F.lit(1).alias("kind"), "item_id", "qid", F.lit(None).cast("array<float>").alias("ivec")
+            F.lit(1).alias("kind"), "item_id", "qid",
+            *[F.lit(None).cast("float").alias(f"i{j}") for j in range(rank)],
         )
         e = e.withColumn("ib", F.pmod(F.xxhash64("item_id"), F.lit(item_blocks)).cast("int")).withColumn(
             "qb", F.pmod(F.xxhash64("qid"), F.lit(query_blocks)).cast("int")
