@@ -195,9 +195,11 @@ def top_k_inner_product(
         empty = T.StructType(_CELL_SCHEMA.fields + [T.StructField("rank", T.IntegerType())])
         return spark.createDataFrame([], empty)
     item_blocks = max(1, math.ceil(n_items / items_per_block))
+    # Enough cells for about four per task slot, so the last wave is short,
+    # but no cell with fewer than ~256 queries.
     query_blocks = max(
         math.ceil(n_queries / queries_per_block),
-        min(math.ceil(default_parallelism(spark) / item_blocks), max(1, n_queries // 256)),
+        min(math.ceil(4 * default_parallelism(spark) / item_blocks), max(1, n_queries // 256)),
     )
 
     q = (
