@@ -15,7 +15,7 @@ from tagloom.operators import dictionary as dict_ops
 from tagloom.operators import foldin, popularity, profiles, ratings as rating_ops, resolve, scoring, sketches
 from tagloom.operators.foldin import RELATED_TAGS_FIXED_MODEL_SQL
 from tagloom.operators.popularity import EXPLODE_RECOMMENDATIONS_SQL, POST_COUNT_SQL
-from tagloom.operators.split import split_ratings, unseen_test_ids as unseen
+from tagloom.operators import split as split_ops
 from tagloom.plans import model as model_plans
 from tagloom.plans import recommend as rec_plans
 from tagloom.sources import csv_lines
@@ -35,7 +35,7 @@ def _resolved(spark, tables_dir):
 
 
 def _test_rows(spark, tables_dir):
-    return split_ratings(_t(spark, tables_dir, "tag_ratings")).where(~F.col("is_train")).select(
+    return split_ops.split_ratings(_t(spark, tables_dir, "tag_ratings")).where(~F.col("is_train")).select(
         "user_id", "tag_id", "rating"
     )
 
@@ -122,12 +122,12 @@ def heavy_hitter_tags(spark, tables_dir):
     return sketches.heavy_hitter_tags(_t(spark, tables_dir, "tag_ratings"))
 
 
-def split_ratings_query(spark, tables_dir):
-    return split_ratings(_t(spark, tables_dir, "tag_ratings"))
+def split_ratings(spark, tables_dir):
+    return split_ops.split_ratings(_t(spark, tables_dir, "tag_ratings"))
 
 
 def unseen_test_ids(spark, tables_dir):
-    return unseen(split_ratings(_t(spark, tables_dir, "tag_ratings")))
+    return split_ops.unseen_test_ids(split_ops.split_ratings(_t(spark, tables_dir, "tag_ratings")))
 
 
 # ---- uploads -------------------------------------------------------------
@@ -363,7 +363,7 @@ def serve_profiles_json(spark, tables_dir):
 # ---- trained model -----------------------------------------------------------
 
 def train_factor_model(spark, tables_dir):
-    train = split_ratings(_t(spark, tables_dir, "tag_ratings")).where("is_train").select("user_id", "tag_id", "rating")
+    train = split_ops.split_ratings(_t(spark, tables_dir, "tag_ratings")).where("is_train").select("user_id", "tag_id", "rating")
     return model_plans.factor_table(model_plans.fit_factor_model(spark, train))
 
 
@@ -394,7 +394,7 @@ def train_factor_model_resumable(spark, tables_dir):
     from tagloom.plans import training
     from tagloom.session import new_work_path
 
-    train = split_ratings(_t(spark, tables_dir, "tag_ratings")).where("is_train").select("user_id", "tag_id", "rating")
+    train = split_ops.split_ratings(_t(spark, tables_dir, "tag_ratings")).where("is_train").select("user_id", "tag_id", "rating")
     model = training.train_resumable(spark, train, new_work_path(spark, "train_factor_model_resumable"))
     return model_plans.factor_table(model)
 
