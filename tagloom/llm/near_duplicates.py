@@ -6,9 +6,10 @@ candidates, and a link counts only if the exact Jaccard similarity of their
 shingle sets reaches the threshold.  Classes are the connected components of
 the links.
 
-Within a bucket of candidates every text is first compared with one leader, so
-thousands of near copies cost one comparison each.  Buckets that still hold
-texts of several classes are then searched between those classes.
+Every text is first compared with one leader, the smallest id in any of its
+buckets, so thousands of near copies cost one comparison each.  Leaders of
+other buckets, and then the other texts, are compared only where a bucket still
+holds several classes.
 """
 
 from __future__ import annotations
@@ -100,30 +101,45 @@ def confirmed(pairs: DataFrame, documents: DataFrame, similarity: float, shingle
     )
 
 
+def _other_leaders(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts and the leaders of their buckets that are in different classes."""
+    pairs = buckets.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    of = lambda node: roots.select(F.col("a").alias(node), F.col("b").alias(f"{node}_root"))
+    return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(
+        "coalesce(a_root, a) <> coalesce(b_root, b)"
+    ).select("a", "b")
+
+
 def _pairs_across(buckets: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
     """Pairs of different classes within buckets of three or more texts.
 
     Each text meets the next ``NEIGHBOURS`` in an order drawn anew for every
-    bucket and turn, which is every other text in all but large buckets.  Large
-    buckets are cut into cells, so no task holds one whole.
+    bucket and turn.  In a small bucket these are all other texts.  A large one
+    is cut into cells, so no task holds it whole, and there a text meets one
+    text of each other class in a turn: one link joins two classes.
     """
     placed = buckets.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").select(
         "bucket", "id", F.coalesce("root", "id").alias("root")
     )
     mixed = placed.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
-    ).where("n > 2 AND low <> high").select("bucket", F.ceil(F.col("n") / CELL_ROWS).alias("cells"))
+    ).where("n > 2 AND low <> high").select(
+        "bucket", F.ceil(F.col("n") / CELL_ROWS).alias("cells"), (F.col("n") <= NEIGHBOURS + 1).alias("small")
+    )
     order = F.xxhash64("id", "bucket", F.lit(turn))
     cells = placed.join(mixed, "bucket").select(
-        "bucket", "id", "root", F.pmod(order, F.col("cells")).alias("cell"), order.alias("place")
+        "bucket", "id", "root", "small", F.pmod(order, F.col("cells")).alias("cell"), order.alias("place")
     )
     following = F.expr(
         "collect_list(struct(id AS b, root AS other)) OVER (PARTITION BY bucket, cell ORDER BY place, id "
         f"ROWS BETWEEN 1 FOLLOWING AND {NEIGHBOURS} FOLLOWING)"
     )
-    return cells.select(F.col("id").alias("a"), "root", following.alias("next")).select(
-        "a", "root", F.inline("next")
-    ).where("root <> other").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    met = cells.select(F.col("id").alias("a"), "root", "small", following.alias("next")).select(
+        "a", "root", "small", F.inline(F.filter("next", lambda met: met["other"] != F.col("root")))
+    ).withColumn("every", F.when(F.col("small"), F.col("b")))
+    return met.groupBy("a", "other", "every").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    ).distinct()
 
 
 def duplicate_classes(
@@ -145,18 +161,18 @@ def duplicate_classes(
     rows = texts.select("id", F.explode("bands").alias("bucket"))
     leaders = rows.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     buckets = written(rows.join(leaders.drop("n"), "bucket"), "buckets")
-    pairs = buckets.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = written(confirmed(pairs, documents, similarity, shingle_words), "links")
-    roots = component_roots(links)
-    turn = 1
+    pairs = written(buckets.groupBy(F.col("id").alias("a")).agg(F.min("leader").alias("b")).where("a <> b"), "pairs")
+    roots = component_roots(confirmed(pairs, documents, similarity, shingle_words))
+    tested, turn = pairs, 0
     while True:
-        tested = pairs if turn == 1 else tested.union(pairs)
-        pairs = written(_pairs_across(buckets, roots, turn).join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = written(confirmed(pairs, documents, similarity, shingle_words), "links")
-        if found.isEmpty():
+        pairs = _pairs_across(buckets, roots, turn) if turn else _other_leaders(buckets, roots)
+        pairs = written(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        links = written(confirmed(pairs, documents, similarity, shingle_words), "links")
+        if not links.isEmpty():
+            roots = component_roots(roots.union(links))
+        elif turn:
             break
-        links, turn = links.union(found), turn + 1
-        roots = component_roots(links)
+        tested, turn = tested.union(pairs), turn + 1
     classes = texts.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").select(
         "text_key", F.coalesce("root", "id").alias("class_id"), F.col("id").alias("text_id")
     )
