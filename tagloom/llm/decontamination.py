@@ -138,7 +138,7 @@ def _summed(numbered: DataFrame, of, shape: tuple[int, int]) -> np.ndarray:
             "sums": [total[at:at + SUM_WORDS].tobytes() for at in range(0, shape[0], SUM_WORDS)],
         })
 
-    def add(key, table: pd.DataFrame) -> pd.DataFrame:
+    def add(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
         total = np.sum([np.frombuffer(sums) for sums in table["sums"]], axis=0)
         return pd.DataFrame({"part": [key[0]], "sums": [total.tobytes()]})
 
@@ -208,8 +208,8 @@ def latent_space(numbered: DataFrame, kind: str, weights: np.ndarray, rank: int
 
     values, turn = np.linalg.eigh(_summed(numbered, gram, (width, width)))
     top = np.argsort(-values)[:rank]
-    # Each direction counts by what is unusual along it, not by how common it is.
-    scale = np.sqrt(np.maximum(values[top], 1e-9 * max(values.max(), 1e-9)))
+    # Common directions count for less; rare ones are not blown up.
+    scale = np.sqrt(np.maximum(values[top], 0) + max(values[top].mean(), 1e-9))
     return (basis @ (turn[:, top] / scale) * weights[:, None]).astype(np.float32)
 
 

@@ -72,18 +72,27 @@ class TextCNN:
             where[filled[row_of[hits]], w, f] = hits
         return best, where
 
-    def log_odds(self, buckets: np.ndarray, first: np.ndarray) -> np.ndarray:
-        best, _ = self.pooled(self.vectors(buckets), first)
-        return (best * self.weights).sum(axis=(1, 2)) + self.offset
+    def log_odds(self, buckets: np.ndarray, first: np.ndarray, most_words: int = 200_000) -> np.ndarray:
+        """One value per row, found for runs of rows with about ``most_words``."""
+        found, start = [np.zeros(0)], 0
+        while start < len(first) - 1:
+            end = int(np.searchsorted(first, first[start] + most_words, side="right")) - 1
+            end = min(max(end, start + 1), len(first) - 1)
+            best, _ = self.pooled(self.vectors(buckets[first[start]:first[end]]), first[start:end + 1] - first[start])
+            found.append((best * self.weights).sum(axis=(1, 2)) + self.offset)
+            start = end
+        return np.concatenate(found)
 
 
 def _word_evidence(buckets: np.ndarray, first: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Per bucket, a cautious log-odds of label 1 from the rows that contain it."""
-    row_of = np.repeat(np.arange(len(labels)), np.diff(first))
-    cells = np.unique(row_of[:, None].astype(np.int64) * BUCKETS + buckets)
-    rows, bucket = cells // BUCKETS, cells % BUCKETS
-    ones = np.bincount(bucket, labels[rows], BUCKETS) + 0.5
-    zeros = np.bincount(bucket, 1 - labels[rows], BUCKETS) + 0.5
+    row_of = np.repeat(np.arange(len(labels)), np.diff(first)) * BUCKETS
+    ones, zeros = np.full(BUCKETS, 0.5), np.full(BUCKETS, 0.5)
+    for column in buckets.T:
+        cells = np.unique(row_of + column)
+        own = labels[cells // BUCKETS]
+        ones += np.bincount(cells % BUCKETS, own, BUCKETS)
+        zeros += np.bincount(cells % BUCKETS, 1 - own, BUCKETS)
     share = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
     return np.maximum(np.log(ones / zeros / share) - 1.5 * np.sqrt(1 / ones + 1 / zeros), 0)
 
