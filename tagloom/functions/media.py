@@ -8,6 +8,7 @@ integer part, a string of ASCII digits gives that integer, and anything else
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagloom import schemas
 
@@ -15,8 +16,24 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def payload_struct(payload: Column) -> Column:
-    """Parse a payload text with the fixed nested schema (null when broken)."""
-    return F.from_json(payload, schemas.MEDIA_PAYLOAD)
+    """Parse a payload text with the fixed nested schema (null when broken).
+
+    The parser stops at the end of the first value, so the text is wrapped in
+    an object with a closing member: anything after the document hides it.
+    """
+    wrapped = F.from_json(
+        F.concat(F.lit('{"d":'), payload, F.lit(',"end":1}')),
+        T.StructType([T.StructField("d", schemas.MEDIA_PAYLOAD), T.StructField("end", T.IntegerType())]),
+        {"allowSingleQuotes": "false"},
+    )
+    return F.when(wrapped["end"] == 1, wrapped["d"])
+
+
+def strict_json(text: Column) -> Column:
+    """A text as VARIANT, null unless it is exactly one JSON value."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    whole = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def count_variant(payload: Column) -> Column:
@@ -30,9 +47,9 @@ def count_from_variant(v: Column) -> Column:
     number = (
         F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
         .when(kind.startswith("DECIMAL"),
-              F.try_variant_get(v, "$", "decimal(38,6)").try_cast("bigint"))
+              F.try_variant_get(v, "$", "bigint"))
         .when(kind.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "double").try_cast("bigint"))
-        .when((kind == "STRING") & as_text.rlike("^[0-9]+$"), as_text.try_cast("bigint"))
+        .when((kind == "STRING") & as_text.rlike(r"^[0-9]+\z"), as_text.try_cast("bigint"))
     )
     return F.coalesce(number, F.lit(0).cast("bigint"))
 
@@ -44,16 +61,16 @@ def post_count(payload: Column) -> Column:
 
 def payload_kind(payload: Column) -> Column:
     """What went wrong with a payload, the first matching kind or 'ok'."""
-    return kind_from_parsed(payload, F.try_parse_json(payload))
+    return kind_from_parsed(payload, strict_json(payload))
 
 
 def kind_from_parsed(payload: Column, parsed: Column) -> Column:
-    """:func:`payload_kind` given the payload and its ``try_parse_json``."""
+    """:func:`payload_kind` given the payload and its :func:`strict_json`."""
     raw = F.try_variant_get(parsed, "$.data.hashtag.edgeHashtagToMedia.count", "variant")
     kind = F.schema_of_variant(raw)
     as_text = F.try_variant_get(raw, "$", "string")
     is_number = kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-    is_digits = (kind == "STRING") & as_text.rlike("^[0-9]+$")
+    is_digits = (kind == "STRING") & as_text.rlike(r"^[0-9]+\z")
     return (
         F.when(payload.isNull(), "null")
         .when(payload == "", "empty")

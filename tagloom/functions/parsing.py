@@ -12,10 +12,10 @@ INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
 # An id: optional sign, then ASCII digits only (at most ten after leading zeros).
-ID_PATTERN = r"^[+-]?0*[0-9]{1,10}$"
+ID_PATTERN = r"^[+-]?0*[0-9]{1,10}\z"
 # A rating: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_one_cr(line: Column) -> Column:

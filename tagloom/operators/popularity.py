@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.media import count_from_variant, count_variant, kind_from_parsed
+from tagloom.functions.media import count_from_variant, count_variant, kind_from_parsed, strict_json
 from tagloom.functions.ratings import day_key
 
 # DuckDB form of the count rules, over a view with a ``payload`` column.
@@ -82,7 +82,7 @@ FROM k GROUP BY kind
 
 def media_payload_quality(media: DataFrame) -> DataFrame:
     """Documents and distinct names per kind of payload problem."""
-    parsed = media.select("tag_name", "payload", F.try_parse_json("payload").alias("_v"))
+    parsed = media.select("tag_name", "payload", strict_json(F.col("payload")).alias("_v"))
     return (
         parsed.select("tag_name", kind_from_parsed(F.col("payload"), F.col("_v")).alias("kind"))
         .groupBy("kind")
@@ -163,7 +163,7 @@ def explode_recommendations(responses: DataFrame) -> DataFrame:
     """One row per string element of each answered response, with its 0-based
     position among all elements.  Bodies that are not a JSON array (null,
     error objects, truncated text) give no rows."""
-    parsed = F.try_parse_json(F.col("body"))
+    parsed = strict_json(F.col("body"))
     items = F.try_variant_get(parsed, "$", "array<variant>")
     return (
         responses.where(F.col("http_status") == 200)
@@ -190,7 +190,7 @@ def explode_tag_lists(responses: DataFrame, tags_col: str = "tags") -> DataFrame
 
 
 def is_json_array(text_col) -> "F.Column":
-    parsed = F.try_parse_json(text_col)
+    parsed = strict_json(text_col)
     return F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY"), F.lit(False))
 
 

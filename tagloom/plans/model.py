@@ -19,7 +19,7 @@ from tagloom import defaults
 from tagloom.functions.parsing import INT32_MAX, INT32_MIN
 from tagloom.operators.scoring import flag_scored, holdout_mse
 from tagloom.operators.split import split_ratings
-from tagloom.session import default_parallelism, ensure_checkpoint_dir
+from tagloom.session import ensure_checkpoint_dir
 
 
 @dataclass
@@ -49,12 +49,14 @@ def fit_factor_model(
     """Fit ALS on (user_id, tag_id, rating) rows; repeated rows each count.
 
     Ids must fit in 32 bits (the model's id type); an id outside that range
-    fails the job instead of being silently merged with another.  The user
-    and item block counts follow the cluster's parallelism, and a checkpoint
-    folder is set so long iteration lineages are cut.
+    fails the job instead of being silently merged with another.  Each of
+    the ``num_blocks`` user and item blocks must fit in one task's memory;
+    raise it for large inputs.  It does not follow the cluster, because the
+    starting factors are drawn per block.  A checkpoint folder is set so long
+    iteration lineages are cut.
     """
     ensure_checkpoint_dir(spark)
-    blocks = num_blocks or max(1, min(default_parallelism(spark), 200))
+    blocks = num_blocks or defaults.ALS_BLOCKS
     data = training.select(
         _checked_int("user_id").alias("user"),
         _checked_int("tag_id").alias("item"),
