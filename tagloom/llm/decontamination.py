@@ -181,6 +181,11 @@ def latent_space(numbered: DataFrame, kind: str, weights: np.ndarray, rank: int
     """
     size, spark = len(weights), numbered.sparkSession
     width, telling = min(rank + 8, size), weights > 0
+    own = np.flatnonzero(telling)
+    if len(own) <= rank:  # no more words than dimensions: each word is one
+        space = np.zeros((size, len(own)), np.float32)
+        space[own, np.arange(len(own))] = weights[own]
+        return space
 
     def passages(numbers, first, rows):
         """TF-IDF passages times a matrix, with the words and passages behind them."""
