@@ -6,8 +6,8 @@ candidates, and a link counts only if the exact Jaccard similarity of their
 shingle sets reaches the threshold.  Classes are the connected components of
 the links.
 
-Every text is first compared with one leader, the smallest id in any of its
-buckets, so thousands of near copies cost one comparison each.  Leaders of
+Every text is first compared with one leader, the text of its buckets that
+shares most with others, so thousands of near copies cost one comparison each.  Leaders of
 other buckets, and then the other texts, are compared only where a bucket still
 holds several classes.
 """
@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_REGISTERS = 5
 NEIGHBOURS = 8
+# The search ends after so many turns in a row without a new link.
+QUIET_TURNS = 2
 CELL_ROWS = 1_000
 
 
@@ -101,29 +103,58 @@ def confirmed(pairs: DataFrame, documents: DataFrame, similarity: float, shingle
     )
 
 
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """``bucket``, ``id``, ``band``, size ``n``, ``leader`` and its ``reach``,
+    for all buckets of two or more texts.
+
+    The leader is the text whose buckets hold the most texts.  In a group of
+    edited copies that is the text closest to all others, mostly the original.
+    """
+    rows = texts.select("id", F.posexplode("bands").alias("band", "bucket"))
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(rows.join(sizes, "bucket"), "shared")
+    reach = shared.groupBy("id").agg(F.sum("n").alias("reach"))
+    leaders = shared.select("bucket", "id").join(reach, "id").groupBy("bucket").agg(
+        F.max(F.struct("reach", F.bitwise_not("id").alias("inverse"))).alias("top")
+    ).select("bucket", F.bitwise_not("top.inverse").alias("leader"), "top.reach")
+    return written(shared.join(leaders, "bucket"), "buckets")
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+
+
 def _other_leaders(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     """Texts and the leaders of their buckets that are in different classes."""
-    pairs = buckets.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    pairs = _ordered(buckets.select(F.col("id").alias("a"), F.col("leader").alias("b")))
     of = lambda node: roots.select(F.col("a").alias(node), F.col("b").alias(f"{node}_root"))
     return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(
         "coalesce(a_root, a) <> coalesce(b_root, b)"
     ).select("a", "b")
 
 
-def _pairs_across(buckets: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Pairs of different classes within buckets of three or more texts.
+def _pairs_across(buckets: DataFrame, texts: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """Pairs of different classes within buckets.
 
-    Each text meets the next ``NEIGHBOURS`` in an order drawn anew for every
-    bucket and turn.  In a small bucket these are all other texts.  A large one
-    is cut into cells, so no task holds it whole, and there a text meets one
-    text of each other class in a turn: one link joins two classes.
+    The first turn pairs all texts of small buckets.  Large buckets are split
+    by a second band, another one each turn: alike texts share about eight
+    bands, so they are likely to meet in one of these smaller groups, where
+    one text, drawn anew each turn, stands for its class.  A group that is
+    still large is cut into cells, so no task holds it whole, and each text
+    meets the next ``NEIGHBOURS`` in a random order.
     """
-    placed = buckets.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").select(
-        "bucket", "id", F.coalesce("root", "id").alias("root")
+    classes = texts.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").select(
+        "id", F.coalesce("root", "id").alias("root"), "bands"
     )
+    small = F.col("n") <= NEIGHBOURS + 1
+    second = F.get("bands", (F.col("band") + 1 + (turn - 1) % (BANDS - 1)) % BANDS)
+    placed = buckets.where(F.lit(turn == 1) | ~small).join(classes, "id").select(
+        F.when(small, F.col("bucket")).otherwise(F.xxhash64("bucket", second)).alias("bucket"),
+        "id", "root", F.when(small, F.col("id")).alias("alone"),
+    ).groupBy("bucket", "root", "alone").agg(F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("id"))
     mixed = placed.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
-    ).where("n > 2 AND low <> high").select(
+    ).where("low <> high").select(
         "bucket", F.ceil(F.col("n") / CELL_ROWS).alias("cells"), (F.col("n") <= NEIGHBOURS + 1).alias("small")
     )
     order = F.xxhash64("id", "bucket", F.lit(turn))
@@ -137,9 +168,7 @@ def _pairs_across(buckets: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
     met = cells.select(F.col("id").alias("a"), "root", "small", following.alias("next")).select(
         "a", "root", "small", F.inline(F.filter("next", lambda met: met["other"] != F.col("root")))
     ).withColumn("every", F.when(F.col("small"), F.col("b")))
-    return met.groupBy("a", "other", "every").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("b")).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    ).distinct()
+    return _ordered(met.groupBy("a", "other", "every").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("b")))
 
 
 def duplicate_classes(
@@ -158,20 +187,19 @@ def duplicate_classes(
         .select("text_key", F.col("first.doc_id").alias("id"), F.col("first.bands").alias("bands")),
         "texts",
     )
-    rows = texts.select("id", F.explode("bands").alias("bucket"))
-    leaders = rows.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    buckets = written(rows.join(leaders.drop("n"), "bucket"), "buckets")
-    pairs = written(buckets.groupBy(F.col("id").alias("a")).agg(F.min("leader").alias("b")).where("a <> b"), "pairs")
+    buckets = _shared_buckets(texts)
+    nearest = F.max_by("leader", F.struct("reach", F.bitwise_not("leader")))
+    pairs = written(_ordered(buckets.groupBy(F.col("id").alias("a")).agg(nearest.alias("b"))), "pairs")
     roots = component_roots(confirmed(pairs, documents, similarity, shingle_words))
-    tested, turn = pairs, 0
-    while True:
-        pairs = _pairs_across(buckets, roots, turn) if turn else _other_leaders(buckets, roots)
+    tested, turn, quiet = pairs, 0, 0
+    while quiet < QUIET_TURNS:
+        pairs = _pairs_across(buckets, texts, roots, turn) if turn else _other_leaders(buckets, roots)
         pairs = written(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         links = written(confirmed(pairs, documents, similarity, shingle_words), "links")
         if not links.isEmpty():
-            roots = component_roots(roots.union(links))
+            roots, quiet = component_roots(roots.union(links)), 0
         elif turn:
-            break
+            quiet += 1
         tested, turn = tested.union(pairs), turn + 1
     classes = texts.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").select(
         "text_key", F.coalesce("root", "id").alias("class_id"), F.col("id").alias("text_id")

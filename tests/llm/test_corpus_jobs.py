@@ -78,3 +78,21 @@ def test_ablations_count_what_a_rule_alone_rejects(documents):
     assert kept == {1, 2, 3, 4}
     alone = {r.rule: (r.n_failed, r.n_only_this) for r in quality_rules.ablations(ledger).collect()}
     assert alone["too_few_words"] == (6, 4) and alone["word_length"] == (2, 0)
+
+
+def test_edited_copies_join_through_their_original_and_half_equal_texts_stay_apart(spark):
+    # Each copy is alike to the original alone; the half-equal texts share long passages but only one pair is alike.
+    core = [f"c{i}" for i in range(500)]
+    rows = [(40, " ".join(core))]
+    for copy in range(60):
+        words = list(core)
+        for k in range(9):
+            words[50 * k + 6 * (copy % 8) + copy // 8] = f"edit{copy}x{k}"
+        rows.append((copy if copy < 40 else copy + 1, " ".join(words)))
+    shared = " ".join(f"s{i}" for i in range(300))
+    rows += [(1000 + k, shared + "".join(f" k{k}o{i}" for i in range(130))) for k in range(60)]
+    rows.append((2000, rows[-1][1].replace("k59o60", "z")))
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(
+        spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
+    assert {found[i] for i in range(61)} == {0}
+    assert found[2000] == 1059 and len({found[1000 + k] for k in range(60)}) == 60
