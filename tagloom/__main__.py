@@ -3,6 +3,9 @@
     python -m tagloom list
     python -m tagloom query related_tags_fixed_model --tables DIR --out PATH
     python -m tagloom recommend --ratings PATH --hashtags PATH --hashtag daily --out DIR
+    python -m tagloom recommend-files --ratings posts.csv --tags tags.csv --media media.json --hashtag daily --out DIR
+    python -m tagloom popular --tables DIR --hashtag daily
+    python -m tagloom train --tables DIR --state DIR --out PATH
     python -m tagloom nightly --tables DIR --out DIR
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
@@ -41,6 +44,16 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--hashtags", required=True)
     r.add_argument("--hashtag", default="daily")
     r.add_argument("--out", required=True)
+    f = sub.add_parser("recommend-files", help="popular related tags from CSV and JSON files (one model fit)")
+    for option in ("--ratings", "--tags", "--media", "--out"):
+        f.add_argument(option, required=True)
+    f.add_argument("--hashtag", action="append", required=True, help="may be given several times")
+    p = sub.add_parser("popular", help="print the popular related tags of one hashtag, from the saved model")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--hashtag", default="daily")
+    t = sub.add_parser("train", help="train the factor model; run again with the same state folder after a stop")
+    for option in ("--tables", "--state", "--out"):
+        t.add_argument(option, required=True)
     n = sub.add_parser("nightly", help="load new files, retrain and republish")
     n.add_argument("--tables", required=True)
     n.add_argument("--out", required=True)
@@ -63,6 +76,20 @@ def main(argv: list[str] | None = None) -> int:
         from tagloom.plans.recommend import run_hashtag_job
 
         run_hashtag_job(spark, args.ratings, args.hashtags, args.hashtag, args.out)
+    elif args.command == "recommend-files":
+        from tagloom.plans.recommend import run_files_job
+
+        run_files_job(spark, args.ratings, args.tags, args.media, args.hashtag, args.out)
+    elif args.command == "popular":
+        from tagloom.plans import catalog
+
+        # At most 20 rows.
+        for row in catalog.popular_tags_for_hashtag(spark, args.tables, args.hashtag).collect():
+            print(json.dumps(row.asDict(), ensure_ascii=False))
+    elif args.command == "train":
+        from tagloom.plans import catalog
+
+        catalog.train_factor_model_resumable(spark, args.tables, args.state).write.mode("overwrite").parquet(args.out)
     else:
         from tagloom.plans.nightly import refresh
 

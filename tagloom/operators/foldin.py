@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagloom.functions.vectors import squared_norm
+from tagloom.functions.vectors import dot, squared_norm
 from tagloom.operators.resolve import RESOLVED_REQUESTS_SQL
 from tagloom.operators.topk import top_k_inner_product
 
@@ -72,6 +72,26 @@ def related_for_seed_tags(
     )
 
 
+def related_for_one_tag(
+    dictionary: DataFrame, tag_factors: DataFrame, seed_tag_id: int, k: int = 20, seed_rating: float = 3.0,
+    reg_param: float = 0.01, rank: int = 8,
+) -> DataFrame:
+    """(rank, tag_id, tag_name, score) of one seed tag, without writing or
+    blocking anything: the tag's vector is a literal in a single scan.
+
+    A seed without factors gives no rows."""
+    seed = tag_factors.where(F.col("id") == seed_tag_id).select("features").first()
+    vector = [0.0] * rank if seed is None else [float(v) for v in seed["features"]]
+    literal = F.array(*map(F.lit, vector))
+    candidates = candidate_tags(dictionary, tag_factors).where(F.lit(seed is not None) & (F.col("item_id") != seed_tag_id))
+    score = F.lit(float(seed_rating)) * dot(F.col("ivec"), literal, rank) / (squared_norm(literal, rank) + F.lit(reg_param))
+    top = candidates.select("item_id", score.alias("score")).orderBy(F.desc("score"), F.asc("item_id")).limit(k)
+    # ``top`` holds at most k rows, so the unpartitioned window is bounded.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("score"), F.asc("item_id"))))
+    names = dictionary.select(F.col("tag_id").alias("item_id"), "tag_name")
+    return ranked.join(names, "item_id").select("rank", F.col("item_id").alias("tag_id"), "tag_name", "score")
+
+
 def related_tags_for_requests(
     spark: SparkSession,
     resolved: DataFrame,

@@ -34,7 +34,12 @@ EXTRACT_POST_COUNTS_SQL = f"SELECT tag_name, fetched_at, {POST_COUNT_SQL} AS pos
 
 
 def extract_post_counts(media: DataFrame) -> DataFrame:
-    """(tag_name, fetched_at, post_count) per document, 0 when unreadable."""
+    """(tag_name, fetched_at, post_count) per document, 0 when unreadable.
+
+    Rows that hold a ``post_count`` already, as read from JSON files, keep it.
+    """
+    if "post_count" in media.columns:
+        return media.select("tag_name", "fetched_at", "post_count")
     parsed = media.select("tag_name", "fetched_at", count_variant(F.col("payload")).alias("_count"))
     return parsed.select("tag_name", "fetched_at", count_from_variant(F.col("_count")).alias("post_count"))
 
@@ -267,3 +272,54 @@ def rank_by_popularity(rows: DataFrame, key: str, min_count: int = 50) -> DataFr
     return rows.where(F.col("post_count") >= min_count).withColumn(
         "popularity_rank", F.row_number().over(w)
     )
+
+
+def popular_tags_by_client(shown: DataFrame, labelled: DataFrame) -> DataFrame:
+    """How many requests of each client label show each popular tag.
+
+    ``shown``: (request_id, tag_id, tag_name, post_count), each tag once per
+    request.  ``labelled``: (request_id, client_label) of every request; those
+    without a label form a group of their own.  ``share`` is the part of the
+    label's requests that show the tag.
+    """
+    requests = labelled.groupBy("client_label").agg(F.count(F.lit(1)).alias("_all"))
+    counted = shown.join(labelled.select("request_id", "client_label"), "request_id").groupBy(
+        "client_label", "tag_id"
+    ).agg(
+        F.first("tag_name").alias("tag_name"), F.first("post_count").alias("post_count"),
+        F.count(F.lit(1)).alias("n_requests"),
+    )
+    per_label = requests.withColumnRenamed("client_label", "_label")
+    return counted.join(per_label, F.col("client_label").eqNullSafe(F.col("_label"))).select(
+        "client_label", "tag_id", "tag_name", "post_count", "n_requests",
+        (F.col("n_requests") / F.col("_all")).alias("share"),
+    )
+
+
+# A payload whose count can be read, 0 included.
+COUNT_KNOWN_SQL = f"""
+CASE WHEN payload IS NULL OR NOT json_valid(payload) THEN false
+     WHEN json_type(payload, {_COUNT_PATH}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN true
+     WHEN json_type(payload, {_COUNT_PATH}) = 'VARCHAR'
+       THEN regexp_full_match(json_extract_string(payload, {_COUNT_PATH}), '[0-9]+')
+     ELSE false END
+"""
+
+
+def tags_to_fetch(lists: DataFrame, media: DataFrame) -> DataFrame:
+    """Recommended names without a readable post count.
+
+    ``lists``: one row per list and name it recommends.  Returns (tag_name,
+    n_lists, n_documents, last_fetched_at); an unreadable document counts as
+    fetched, not as known.
+    """
+    parsed = media.select("tag_name", "fetched_at", "payload", strict_json(F.col("payload")).alias("_v"))
+    fetched = parsed.select(
+        "tag_name", "fetched_at", kind_from_parsed(F.col("payload"), F.col("_v")).isin("ok", "zero").alias("_known")
+    ).groupBy("tag_name").agg(
+        F.max("_known").alias("_known"), F.count(F.lit(1)).alias("_n"), F.max("fetched_at").alias("last_fetched_at")
+    )
+    names = lists.where(F.col("tag_name") != "").groupBy("tag_name").agg(F.count(F.lit(1)).alias("n_lists"))
+    return names.join(fetched, "tag_name", "left").where(~F.coalesce("_known", F.lit(False))).select(
+        "tag_name", "n_lists", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_documents"), "last_fetched_at"
+    )

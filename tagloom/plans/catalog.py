@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import codes as codes_ops
 from tagloom.operators import dictionary as dict_ops
-from tagloom.operators import foldin, popularity, profiles, ratings as rating_ops, resolve, scoring, sketches
+from tagloom.operators import foldin, popularity, profiles, ranking_quality, ratings as rating_ops, resolve, scoring, sketches
 from tagloom.operators.foldin import RELATED_TAGS_FIXED_MODEL_SQL
 from tagloom.operators.popularity import EXPLODE_RECOMMENDATIONS_SQL, POST_COUNT_SQL
 from tagloom.operators import split as split_ops
@@ -60,6 +60,36 @@ SELECT request_id,
 FROM kept
 """
 
+POPULAR_TAGS_FOR_HASHTAG_SQL = f"""
+WITH tag_requests AS (SELECT 1::BIGINT AS request_id, 'daily' AS hashtag)
+SELECT popularity_rank, tag_id, tag_name, post_count FROM ({POPULAR_RELATED_TAGS_SQL})
+"""
+
+POPULAR_RELATED_TAGS_BY_CLIENT_SQL = f"""
+WITH shown AS ({POPULAR_RELATED_TAGS_SQL}),
+labelled AS ({codes_ops.DECODE_LABELS_SQL}),
+requests AS (SELECT client_label, count(*) AS n FROM labelled GROUP BY client_label)
+SELECT l.client_label, s.tag_id, any_value(s.tag_name) AS tag_name, any_value(s.post_count) AS post_count,
+       count(*) AS n_requests, count(*) / any_value(r.n) AS share
+FROM shown s JOIN labelled l USING (request_id) JOIN requests r ON r.client_label IS NOT DISTINCT FROM l.client_label
+GROUP BY l.client_label, s.tag_id
+"""
+
+TAGS_TO_FETCH_SQL = f"""
+WITH lists AS (
+  SELECT DISTINCT 'response' AS kind, response_id AS id, tag_name FROM ({EXPLODE_RECOMMENDATIONS_SQL})
+  UNION ALL SELECT DISTINCT 'request', request_id, tag_name FROM ({RELATED_TAGS_FIXED_MODEL_SQL})
+), fetched AS (
+  SELECT tag_name, bool_or({popularity.COUNT_KNOWN_SQL}) AS known, count(*) AS n, max(fetched_at) AS last_fetched_at
+  FROM tag_media GROUP BY tag_name
+)
+SELECT l.tag_name, count(*) AS n_lists, coalesce(any_value(f.n), 0) AS n_documents,
+       any_value(f.last_fetched_at) AS last_fetched_at
+FROM lists l LEFT JOIN fetched f ON f.tag_name = l.tag_name
+WHERE l.tag_name <> '' AND NOT coalesce(f.known, false)
+GROUP BY l.tag_name
+"""
+
 SERVICE_MODEL_AGREEMENT_SQL = f"""
 WITH items AS ({EXPLODE_RECOMMENDATIONS_SQL}),
 related AS ({RELATED_TAGS_FIXED_MODEL_SQL}),
@@ -213,10 +243,16 @@ def holdout_mse_fixed_model(spark, tables_dir):
 
 
 def holdout_mse_pair_join(spark, tables_dir):
-    scored = scoring.predict_pairs(
+    return scoring.holdout_mse_pair_join(
         _test_rows(spark, tables_dir), _t(spark, tables_dir, "user_factors"), _t(spark, tables_dir, "tag_factors")
     )
-    return scoring.holdout_mse_pair_join(scored)
+
+
+def evaluate_recommendations(spark, tables_dir):
+    return ranking_quality.evaluate_recommendations(
+        spark, split_ops.split_ratings(_t(spark, tables_dir, "tag_ratings")), _dictionary(spark, tables_dir),
+        _t(spark, tables_dir, "user_factors"), _t(spark, tables_dir, "tag_factors"),
+    )
 
 
 def related_tags_fixed_model(spark, tables_dir):
@@ -278,6 +314,40 @@ def popular_related_tags(spark, tables_dir):
     return ranked.select("request_id", "popularity_rank", "tag_id", "tag_name", "post_count")
 
 
+def popular_tags_for_hashtag(spark, tables_dir, hashtag: str = "daily"):
+    """Popular related tags of one typed hashtag, from the saved model."""
+    dictionary = _dictionary(spark, tables_dir)
+    request = spark.createDataFrame([(1, hashtag)], "request_id BIGINT, hashtag STRING")
+    seed = resolve.resolve_hashtags(request, dictionary, unknown_tag_id=-1).first()["tag_id"]
+    related = foldin.related_for_one_tag(dictionary, _t(spark, tables_dir, "tag_factors"), seed).withColumn("seed", F.lit(seed))
+    counts = popularity.post_counts_by_name(_t(spark, tables_dir, "tag_media"))
+    return popularity.rank_by_popularity(popularity.attach_post_counts(related, counts), "seed").select(
+        "popularity_rank", "tag_id", "tag_name", "post_count"
+    )
+
+
+def popular_related_tags_by_client(spark, tables_dir):
+    return popularity.popular_tags_by_client(popular_related_tags(spark, tables_dir), decode_labels(spark, tables_dir))
+
+
+def tags_to_fetch(spark, tables_dir):
+    """Recommended tags, of the service or the saved model, to fetch next."""
+    service = popularity.explode_recommendations(_t(spark, tables_dir, "service_responses"))
+    lists = service.select("response_id", "tag_name").distinct().select("tag_name").unionAll(
+        related_tags_fixed_model(spark, tables_dir).select("request_id", "tag_name").distinct().select("tag_name")
+    )
+    return popularity.tags_to_fetch(lists, _t(spark, tables_dir, "tag_media"))
+
+
+def recommend_from_files(spark, tables_dir):
+    """Popular related tags of every request, from uploaded lines alone."""
+    lines = _t(spark, tables_dir, "upload_lines")
+    return rec_plans.recommend_from_lines(
+        spark, csv_lines.parse_rating_lines(lines), csv_lines.parse_tag_lines(lines),
+        _t(spark, tables_dir, "tag_media"), _t(spark, tables_dir, "tag_requests"),
+    ).tags
+
+
 def service_model_agreement(spark, tables_dir):
     items = popularity.explode_recommendations(_t(spark, tables_dir, "service_responses"))
     responses = (
@@ -390,12 +460,14 @@ def tune_factor_model(spark, tables_dir):
     return training.tune_factor_model(spark, _t(spark, tables_dir, "tag_ratings"))
 
 
-def train_factor_model_resumable(spark, tables_dir):
+def train_factor_model_resumable(spark, tables_dir, state_path: str | None = None):
+    """Factors of a training that goes on from ``state_path`` after a stop;
+    without one it starts anew in a work folder of its own."""
     from tagloom.plans import training
     from tagloom.session import new_work_path
 
     train = split_ops.split_ratings(_t(spark, tables_dir, "tag_ratings")).where("is_train").select("user_id", "tag_id", "rating")
-    model = training.train_resumable(spark, train, new_work_path(spark, "train_factor_model_resumable"))
+    model = training.train_resumable(spark, train, state_path or new_work_path(spark, "train_factor_model_resumable"))
     return model_plans.factor_table(model)
 
 

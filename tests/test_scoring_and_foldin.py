@@ -31,8 +31,7 @@ def test_holdout_mse_counts_each_row_once(spark):
 
 
 def test_holdout_mse_pair_join(spark):
-    scored = scoring.predict_pairs(_test_rows(spark), _factors(spark, USER_FACTORS), _factors(spark, TAG_FACTORS), 2)
-    r = scoring.holdout_mse_pair_join(scored).first()
+    r = scoring.holdout_mse_pair_join(_test_rows(spark), _factors(spark, USER_FACTORS), _factors(spark, TAG_FACTORS), 2).first()
     assert r["mse"] == pytest.approx(3.375)
     assert r["n_joined"] == 6
 
