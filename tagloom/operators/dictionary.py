@@ -169,10 +169,9 @@ def uploaded_rows(new_tags: DataFrame) -> DataFrame:
     )
 
 
-def combine_dictionary(current: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Fold mergeable rows into a dictionary table: per id, the row with the
-    largest order key wins.  Associative, so batches can be merged one by one."""
-    both = rows if current is None else current.unionByName(rows)
-    return both.groupBy("tag_id").agg(
+def reduce_dictionary(rows: DataFrame) -> DataFrame:
+    """One row per id from mergeable rows: the one with the largest order key.
+    Associative, so batches can be reduced in any order."""
+    return rows.groupBy("tag_id").agg(
         F.max_by(F.struct("tag_name", "source"), "_order").alias("_w"), F.max("_order").alias("_order")
     ).select("tag_id", "_w.tag_name", "_w.source", "_order")

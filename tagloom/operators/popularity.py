@@ -136,6 +136,11 @@ def post_count_state(media: DataFrame) -> DataFrame:
     )
 
 
+def reduce_post_count_states(states: DataFrame) -> DataFrame:
+    """One state per name from the states of several batches."""
+    return states.groupBy("tag_name").agg(F.max("latest").alias("latest"))
+
+
 def present_post_counts(state: DataFrame) -> DataFrame:
     return state.select(
         "tag_name", F.col("latest.post_count").alias("post_count"),

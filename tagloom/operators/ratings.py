@@ -143,9 +143,9 @@ def latest_rating_state(ratings: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest_states(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two per-pair states (same columns as :func:`latest_rating_state`)."""
-    return a.unionByName(b).groupBy("user_id", "tag_id").agg(
+def reduce_latest_states(states: DataFrame) -> DataFrame:
+    """One state per pair from the states of several batches (see :func:`latest_rating_state`)."""
+    return states.groupBy("user_id", "tag_id").agg(
         F.max("latest").alias("latest"), F.sum("n_rows").cast("bigint").alias("n_rows")
     )
 

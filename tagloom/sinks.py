@@ -1,19 +1,17 @@
 """Writing results: plain tables, day-partitioned folders, idempotent file
-loads and keyed merges.
-
-Keyed merges keep a table as numbered snapshot folders plus a small commit
-log of (version, batch_id).  A merge reads the latest committed snapshot,
-combines it with the batch, writes the next snapshot and then logs it.  A
-batch id already in the log is skipped, so re-applying a batch (or replaying
-a streaming micro-batch after a failure) leaves the table unchanged; a crash
-before the log entry leaves only an unreferenced folder that the next merge
-overwrites.
+loads and keyed tables.
+
+A keyed table is kept as changes.  Every batch is appended as a part of its
+own, which a small log then commits, so a write costs as much as its batch
+whatever the size of the table.  Readers reduce the committed parts by key.  A
+batch id already in the log is skipped, and a part without a log entry (a write
+that was interrupted) is never read.  :func:`compact` folds the parts into one.
 """
 
 from __future__ import annotations
 
 import uuid
-from typing import Callable
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -94,108 +92,57 @@ def read_loaded(spark: SparkSession, path: str) -> DataFrame | None:
     return table.join(committed, "load_id", "left_semi").drop("load_id")
 
 
+LOG_SCHEMA = "part STRING, batch_id STRING, replaced BOOLEAN"
+
+
 def _log_path(path: str) -> str:
-    return f"{path.rstrip('/')}/_commits"
+    return f"{path.rstrip('/')}/_log"
 
 
-def _snapshot_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/v={version:012d}"
+def _write_part(rows: DataFrame, path: str) -> str:
+    part = f"p{uuid.uuid4().hex}"
+    rows.write.parquet(f"{path.rstrip('/')}/part={part}")
+    return part
 
 
-def committed_version(spark: SparkSession, path: str) -> tuple[int | None, set]:
-    """Latest committed version and the batch ids applied so far."""
-    log = try_read(spark, _log_path(path))
-    if log is None:
-        return None, set()
-    rows = log.agg(F.max("version").alias("v"), F.collect_set("batch_id").alias("b")).first()
-    return rows["v"], set(rows["b"] or [])
+def _append_log(entries: DataFrame, path: str) -> None:
+    """Add entries as one file, so that they become visible together."""
+    entries.coalesce(1).write.mode("append").parquet(_log_path(path))
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest committed snapshot of a keyed table, or None."""
-    version, _ = committed_version(spark, path)
-    if version is None:
-        return None
-    return spark.read.parquet(_snapshot_path(path, version))
+def _live_parts(log: DataFrame) -> DataFrame:
+    return log.groupBy("part").agg(F.bool_or("replaced").alias("replaced")).where("NOT replaced").select("part")
 
 
-def merge_keyed(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    batch_id: str,
-    combine: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> bool:
-    """Merge ``batch`` into the keyed table at ``path``; False if already applied.
+def add_changes(spark: SparkSession, changes: DataFrame, path: str, batch_id: str | None = None) -> bool:
+    """Append a batch to the keyed table at ``path``; False if already applied.
 
-    ``combine(current, batch)`` returns the new table; ``current`` is None for
-    the first merge.
+    Without a ``batch_id`` the batch is always added; that suits changes that
+    reduce to the same table when they are there twice.
     """
-    version, applied = committed_version(spark, path)
-    if str(batch_id) in applied:
-        return False
-    current = None if version is None else spark.read.parquet(_snapshot_path(path, version))
-    nxt = 0 if version is None else version + 1
-    combine(current, batch).write.mode("overwrite").parquet(_snapshot_path(path, nxt))
-    spark.createDataFrame([(nxt, str(batch_id))], "version BIGINT, batch_id STRING").write.mode(
-        "append"
-    ).parquet(_log_path(path))
+    if batch_id is not None:
+        log = try_read(spark, _log_path(path))
+        if log is not None and not log.where(F.col("batch_id") == str(batch_id)).isEmpty():
+            return False
+    part = _write_part(changes, path)
+    _append_log(spark.createDataFrame([(part, None if batch_id is None else str(batch_id), False)], LOG_SCHEMA), path)
     return True
 
 
-def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """A combine step that replaces rows of the batch's keys with the batch's rows."""
-
-    def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        return kept.unionByName(batch)
-
-    return combine
-
-
-def merge_partitions(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    partition_col: str,
-    combine: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> int:
-    """Merge ``batch`` into a partitioned table, rewriting only the
-    partitions the batch touches; returns how many were rewritten.
-
-    The table at ``path`` is partitioned by ``partition_col`` (a day, or a
-    hash bucket of the key).  The touched partition values (bounded by the
-    number of partitions, not by the data) select the current rows with
-    partition pruning; ``combine(current, batch)`` gives their new content,
-    which is materialised in the checkpoint folder and then replaces exactly
-    those partitions (dynamic partition overwrite).  ``combine`` must give
-    the same result when a batch is applied twice (replace-by-key with
-    absolute values, or a maximum), so a replayed micro-batch changes
-    nothing.
-    """
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return 0
-    current = try_read(spark, path)
-    if current is not None:
-        values = [v for v in touched if v is not None]
-        selected = F.col(partition_col).isin(values) if values else F.lit(False)
-        if len(values) < len(touched):
-            selected = selected | F.col(partition_col).isNull()
-        current = current.where(selected)
-    # One task per partition value writes it, so each rewrite is one file.
-    merged = combine(current, batch).repartition(partition_col).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    return len(touched)
+def read_changes(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all committed parts, to be reduced by key."""
+    log = spark.read.parquet(_log_path(path))
+    return spark.read.parquet(path).join(_live_parts(log), "part", "left_semi").drop("part")
+
 
+def compact(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the parts of a keyed table by one that holds ``reduce`` of them.
 
-def key_bucket(cols: list[str], n_buckets: int) -> F.Column:
-    """A stable hash bucket of the key columns, used as a partition column."""
-    return F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int")
+    Batches may be added meanwhile, but only one compaction may run at a time.
+    Replaced parts are no longer read; their files stay for running readers
+    and are left to the storage's own expiry.
+    """
+    live = _live_parts(spark.read.parquet(_log_path(path)))
+    part = _write_part(reduce(spark.read.parquet(path).join(live, "part", "left_semi").drop("part")), path)
+    replaced = live.select("part", F.lit(None).cast("string").alias("batch_id"), F.lit(True).alias("replaced"))
+    _append_log(replaced.unionAll(spark.createDataFrame([(part, None, False)], LOG_SCHEMA)), path)

@@ -1,6 +1,7 @@
 """Writers: day partitions, idempotent file loads and keyed merges."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -42,53 +43,50 @@ def test_latest_rating_merges_in_batches(spark, data_dir, scratch):
     ratings = read_table(spark, f"{data_dir}/odd", "tag_ratings")
     parts = ratings.randomSplit([0.3, 0.3, 0.4], seed=5)
     path = f"{scratch}/latest"
-
-    def combine(current, batch):
-        return batch if current is None else rating_ops.merge_latest_states(current, batch)
-
     for i, part in enumerate(parts):
-        sinks.merge_keyed(spark, rating_ops.latest_rating_state(part), path, f"b{i}", combine)
+        assert sinks.add_changes(spark, rating_ops.latest_rating_state(part), path, f"b{i}")
     # Re-applying a batch leaves the table unchanged.
-    assert not sinks.merge_keyed(spark, rating_ops.latest_rating_state(parts[1]), path, "b1", combine)
-    merged = rating_ops.present_latest(sinks.read_keyed_table(spark, path))
-    assert spark_rows(merged) == spark_rows(rating_ops.latest_rating_per_pair(ratings))
+    assert not sinks.add_changes(spark, rating_ops.latest_rating_state(parts[1]), path, "b1")
+    current = lambda: spark_rows(rating_ops.present_latest(rating_ops.reduce_latest_states(sinks.read_changes(spark, path))))
+    expected = spark_rows(rating_ops.latest_rating_per_pair(ratings))
+    assert current() == expected
+    sinks.compact(spark, path, rating_ops.reduce_latest_states)
+    assert current() == expected
+    assert not sinks.add_changes(spark, rating_ops.latest_rating_state(parts[0]), path, "b0")
 
 
 def test_post_count_upsert_in_batches(spark, data_dir, scratch):
     media = read_table(spark, f"{data_dir}/odd", "tag_media")
-    parts = media.randomSplit([0.5, 0.5], seed=3)
     path = f"{scratch}/counts"
-
-    def combine(current, batch):
-        if current is None:
-            return batch
-        return current.unionByName(batch).groupBy("tag_name").agg(F.max("latest").alias("latest"))
-
-    for i, part in enumerate(reversed(parts)):
-        sinks.merge_keyed(spark, popularity.post_count_state(part), path, str(i), combine)
-    merged = popularity.present_post_counts(sinks.read_keyed_table(spark, path))
+    for i, part in enumerate(reversed(media.randomSplit([0.5, 0.5], seed=3))):
+        sinks.add_changes(spark, popularity.post_count_state(part), path, str(i))
+    merged = popularity.present_post_counts(popularity.reduce_post_count_states(sinks.read_changes(spark, path)))
     assert spark_rows(merged) == spark_rows(popularity.upsert_post_counts(media))
 
 
-def test_replace_by_key(spark, scratch):
-    a = spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING")
-    b = spark.createDataFrame([(2, "c"), (3, "d")], "k INT, v STRING")
-    sinks.merge_keyed(spark, a, f"{scratch}/kv", 0, sinks.replace_by_key(["k"]))
-    sinks.merge_keyed(spark, b, f"{scratch}/kv", 1, sinks.replace_by_key(["k"]))
-    sinks.merge_keyed(spark, b, f"{scratch}/kv", 1, sinks.replace_by_key(["k"]))
-    assert sorted(tuple(r) for r in sinks.read_keyed_table(spark, f"{scratch}/kv").collect()) == [
-        (1, "a"), (2, "c"), (3, "d")
-    ]
-
-
-def test_merge_partitions_keeps_untouched_rows_and_null_partition(spark, scratch):
-    schema = "k INT, v STRING, p STRING"
-    first = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", None)], schema)
-    path = f"{scratch}/parts"
-    assert sinks.merge_partitions(spark, first, path, "p", sinks.replace_by_key(["k"])) == 3
-    update = spark.createDataFrame([(4, "d", None), (1, "z", "x")], schema)
-    assert sinks.merge_partitions(spark, update, path, "p", sinks.replace_by_key(["k"])) == 2
-    # Applying the same update again changes nothing.
-    sinks.merge_partitions(spark, update, path, "p", sinks.replace_by_key(["k"]))
-    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).select("k", "v", "p").collect())
-    assert got == [(1, "z", "x"), (2, "b", "y"), (3, "c", None), (4, "d", None)]
+def test_small_batch_leaves_the_files_of_a_keyed_table_alone(spark, scratch):
+    table = Path(scratch) / "kv"
+    files = lambda: {f: f.stat().st_mtime_ns for f in table.rglob("*.parquet")}
+    rows = lambda: sorted(
+        (tuple(r) for r in newest(sinks.read_changes(spark, str(table))).collect()), key=lambda r: (r[0] is None, r)
+    )
+    newest = lambda changes: changes.groupBy("k").agg(F.max(F.struct("n", "v")).alias("top")).select("k", "top.n", "top.v")
+    frame = lambda values: spark.createDataFrame(values, "k INT, n INT, v STRING")
+
+    sinks.add_changes(spark, frame([(1, 0, "a"), (2, 0, "b"), (None, 0, "c")]), str(table), "0")
+    before = files()
+    update = frame([(2, 1, "z"), (3, 1, "d")])
+    sinks.add_changes(spark, update, str(table), "1")
+    assert before.items() <= files().items()
+    expected = [(1, 0, "a"), (2, 1, "z"), (3, 1, "d"), (None, 0, "c")]
+    assert rows() == expected
+
+    after = files()
+    assert not sinks.add_changes(spark, update, str(table), "1") and files() == after
+    # A write that stopped before its log entry, made up for the test.
+    frame([(1, 9, "half")]).write.parquet(f"{table}/part=pinterrupted")
+    assert rows() == expected
+    sinks.compact(spark, str(table), newest)
+    assert rows() == expected and sinks.read_changes(spark, str(table)).count() == 4
+    sinks.add_changes(spark, frame([(1, 2, "y")]), str(table), "2")
+    assert rows()[0] == (1, 2, "y")
