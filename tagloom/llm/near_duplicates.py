@@ -18,7 +18,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.arrow_text import SpanHasher, flat_bytes, text_chunks
@@ -38,8 +38,14 @@ QUIET_TURNS = 2
 CELL_ROWS = 1_000
 
 
+def own_key() -> Column:
+    """``doc_id``, or a hash of the text for rows without one."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(F.coalesce("text", F.lit(""))))
+
+
 def text_signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``text_key`` (equal for equal texts) and the keys of its bands.
+    """``doc_id``, ``key`` (see ``own_key``), ``text_key`` (equal for equal
+    texts) and the keys of its bands.
 
     A shingle that occurs n times weighs 1 + ln(n).  Texts without words have
     no bands.
@@ -58,12 +64,15 @@ def text_signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
                 hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())
             ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(text, pa.binary()), pa.ListArray.from_arrays(ends, keys[filled].ravel())],
-                ["doc_id", "text_key", "bands"],
+                [
+                    batch.column("doc_id"), batch.column("key"), pa.array(text, pa.binary()),
+                    pa.ListArray.from_arrays(ends, keys[filled].ravel()),
+                ],
+                ["doc_id", "key", "text_key", "bands"],
             )
 
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        rows, "doc_id BIGINT, text_key BINARY, bands ARRAY<BIGINT>"
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), own_key().alias("key"), "text").mapInArrow(
+        rows, "doc_id BIGINT, key BIGINT, text_key BINARY, bands ARRAY<BIGINT>"
     )
 
 
@@ -85,7 +94,7 @@ def jaccard(left: pa.Array, right: pa.Array, shingle_words: int = SHINGLE_WORDS)
 
 def confirmed(pairs: DataFrame, documents: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are similar enough."""
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.select(own_key().alias("id"), F.coalesce("text", F.lit("")).alias("text"))
 
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -171,20 +180,14 @@ def _pairs_across(buckets: DataFrame, texts: DataFrame, roots: DataFrame, turn:
     return _ordered(met.groupBy("a", "other", "every").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("b")))
 
 
-def duplicate_classes(
-    documents: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS
-) -> DataFrame:
-    """``doc_id``, ``class_id`` (the smallest ``doc_id`` of its class) and
-    ``text_id`` (the smallest ``doc_id`` with exactly this text).
-
-    A document without near duplicates is a class of its own.  Texts without
-    words are alike only if equal; null counts as empty.  Rows that repeat a
-    ``doc_id`` are the same document.  Other columns are ignored.
-    """
+def _keyed_classes(documents: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+    """``doc_id`` and ``key`` of each document with ``text``, the first document
+    with its text, and ``first``, the first of its class: structs of ``nameless``
+    (true if no such document has a ``doc_id``) and ``id``, its key."""
     signed = written(text_signatures(documents, shingle_words), "signatures")
     texts = written(
-        signed.groupBy("text_key").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-        .select("text_key", F.col("first.doc_id").alias("id"), F.col("first.bands").alias("bands")),
+        signed.groupBy("text_key").agg(F.min(F.struct(F.isnull("doc_id").alias("nameless"), "key", "bands")).alias("first"))
+        .select("text_key", "first.nameless", F.col("first.key").alias("id"), "first.bands"),
         "texts",
     )
     buckets = _shared_buckets(texts)
@@ -202,12 +205,43 @@ def duplicate_classes(
             quiet += 1
         tested, turn = tested.union(pairs), turn + 1
     classes = texts.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").select(
-        "text_key", F.coalesce("root", "id").alias("class_id"), F.col("id").alias("text_id")
+        "text_key", F.coalesce("root", "id").alias("root"), F.struct("nameless", "id").alias("text")
     )
-    return signed.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "class_id", "text_id").distinct()
+    # The root of a class is its smallest key, which may belong to a text without doc_id.
+    firsts = classes.groupBy("root").agg(F.min("text").alias("first"), F.max("text.nameless").alias("some")).where("some")
+    named = classes.join(firsts.select("root", "first"), "root", "left").select(
+        "text_key", "text", F.coalesce("first", F.struct(F.lit(False).alias("nameless"), F.col("root").alias("id"))).alias("first")
+    )
+    return signed.select("doc_id", "key", "text_key").join(named, "text_key").drop("text_key")
 
 
-def first_of_each_class(documents: DataFrame, **options) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of their class, all columns."""
-    kept = duplicate_classes(documents, **options).where("doc_id = class_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+def duplicate_classes(
+    documents: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """``doc_id``, ``class_id`` (the smallest ``doc_id`` of its class) and
+    ``text_id`` (the smallest ``doc_id`` with exactly this text).
+
+    A document without near duplicates is a class of its own.  Texts without
+    words are alike only if equal; null counts as empty.  Rows that repeat a
+    ``doc_id`` are the same document.  Rows without ``doc_id`` belong to the
+    class of their text; an id is null only if all its documents have none.
+    Other columns are ignored.
+    """
+    name = lambda of: F.when(~F.col(f"{of}.nameless"), F.col(f"{of}.id"))
+    return _keyed_classes(documents, similarity, shingle_words).select(
+        "doc_id", name("first").alias("class_id"), name("text").alias("text_id")
+    ).distinct()
+
+
+def first_of_each_class(
+    documents: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """The documents with the smallest ``doc_id`` of their class, all columns.
+
+    A class in which no document has a ``doc_id`` keeps one of them.
+    """
+    key = "key"
+    while key in documents.columns:
+        key += "_"
+    kept = _keyed_classes(documents, similarity, shingle_words).where("key = first.id").select(F.col("key").alias(key))
+    return documents.withColumn(key, own_key()).join(kept.distinct(), key, "left_semi").dropDuplicates([key]).drop(key)

@@ -96,3 +96,13 @@ def test_edited_copies_join_through_their_original_and_half_equal_texts_stay_apa
         spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
     assert {found[i] for i in range(61)} == {0}
     assert found[2000] == 1059 and len({found[1000 + k] for k in range(60)}) == 60
+
+
+def test_rows_without_an_id_neither_vanish_nor_take_their_copies_along(spark):
+    near, alone = BASE.replace("word30", "other"), " ".join(f"alone{i}" for i in range(40))
+    rows = [(None, BASE), (7, BASE), (8, BASE), (9, near), (None, near + " end"), (None, alone), (None, alone), (None, alone + " end")]
+    documents = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    found = {tuple(r) for r in near_duplicates.duplicate_classes(documents).collect()}
+    assert found == {(None, 7, 7), (7, 7, 7), (8, 7, 7), (9, 7, 9), (None, 7, None), (None, None, None)}
+    kept = near_duplicates.first_of_each_class(documents).collect()
+    assert len(kept) == 2 and (7, BASE) in kept and {r.text for r in kept if r.doc_id is None} <= {alone, alone + " end"}
