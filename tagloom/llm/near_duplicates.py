@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents.
 
 Equal texts are grouped first.  The distinct texts get ProbMinHash signatures
-over weighted word shingles; texts that share a band of registers are
+over their sets of word shingles; texts that share a band of registers are
 candidates, and a link counts only if the exact Jaccard similarity of their
 shingle sets reaches the threshold.  Classes are the connected components of
 the links.
@@ -47,15 +47,15 @@ def text_signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     """``doc_id``, ``key`` (see ``own_key``), ``text_key`` (equal for equal
     texts) and the keys of its bands.
 
-    A shingle that occurs n times weighs 1 + ln(n).  Texts without words have
-    no bands.
+    All shingles weigh the same, as in the similarity that decides a link.
+    Texts without words have no bands.
     """
 
     def rows(batches):
         hasher = SpanHasher()
         for batch, data, offsets in text_chunks(batches):
-            own, runs, counts = shingles(data, offsets, hasher, shingle_words)
-            owners = signatures(own, runs, 1 + np.log(counts), batch.num_rows, BANDS * BAND_REGISTERS)
+            own, runs, _ = shingles(data, offsets, hasher, shingle_words)
+            owners = signatures(own, runs, np.ones(len(runs)), batch.num_rows, BANDS * BAND_REGISTERS)
             keys = band_keys(owners, BANDS).view(np.int64)
             filled = np.zeros(batch.num_rows, bool)
             filled[own] = True

@@ -106,3 +106,13 @@ def test_rows_without_an_id_neither_vanish_nor_take_their_copies_along(spark):
     assert found == {(None, 7, 7), (7, 7, 7), (8, 7, 7), (9, 7, 9), (None, 7, None), (None, None, None)}
     kept = near_duplicates.first_of_each_class(documents).collect()
     assert len(kept) == 2 and (7, BASE) in kept and {r.text for r in kept if r.doc_id is None} <= {alone, alone + " end"}
+
+
+def test_copies_that_repeat_lines_more_often_share_a_band(spark):
+    rows = []
+    for k in range(60):
+        words = [f"t{k}w{i}" for i in range(200)]
+        repeated = " ".join(words[:44])
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:44] + [repeated] * 300 + words[44:]))]
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert all(r.class_id == r.doc_id // 2 * 2 for r in found)
