@@ -9,7 +9,8 @@ the links.
 Every text is first compared with one leader, the text of its buckets that
 shares most with others, so thousands of near copies cost one comparison each.  Leaders of
 other buckets, and then the other texts, are compared only where a bucket still
-holds several classes.
+holds several classes.  What is left in large buckets is searched exactly: two
+alike texts of different classes must share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.llm.arrow_text import SpanHasher, flat_bytes, text_chunks
@@ -33,9 +34,8 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_REGISTERS = 5
 NEIGHBOURS = 8
-# The search ends after so many turns in a row without a new link.
-QUIET_TURNS = 2
 CELL_ROWS = 1_000
+SKETCH_WORDS = 8
 
 
 def own_key() -> Column:
@@ -180,6 +180,82 @@ def _pairs_across(buckets: DataFrame, texts: DataFrame, roots: DataFrame, turn:
     return _ordered(met.groupBy("a", "other", "every").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("b")))
 
 
+def _shingle_sets(documents: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """``id``, ``size``, ``runs`` (the shingles) and ``sketch`` of some texts.
+
+    Bit i of a sketch tells whether an odd number of shingles fall on i, so two
+    sketches differ in no more bits than the sets differ in shingles.
+    """
+    bits = 64 * SKETCH_WORDS
+
+    def rows(batches):
+        hasher = SpanHasher()
+        for batch, data, offsets in text_chunks(batches):
+            own, runs, _ = shingles(data, offsets, hasher, shingle_words)
+            sizes = np.bincount(own, minlength=batch.num_rows)
+            ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+            odd = np.bincount(own * bits + (runs % np.uint64(bits)).astype(np.int64), minlength=batch.num_rows * bits) % 2
+            sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
+            places = np.arange(0, len(sketch) + 1, SKETCH_WORDS, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("id"), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(ends, runs.view(np.int64)),
+                    pa.ListArray.from_arrays(places, sketch),
+                ],
+                ["id", "size", "runs", "sketch"],
+            )
+
+    return documents.select(own_key().alias("id"), "text").join(ids, "id").dropDuplicates(["id"]).mapInArrow(
+        rows, "id BIGINT, size BIGINT, runs ARRAY<BIGINT>, sketch ARRAY<BIGINT>"
+    )
+
+
+def _at_least(share: float, of: Column) -> Column:
+    return F.ceil(share * of - 1e-6)
+
+
+def _pairs_by_rare_shingles(sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different classes that can reach the similarity.
+
+    Shingles are ordered from rare to common.  Texts of sizes m and n are alike
+    only if they share s / (1 + s) * (m + n) shingles, so the first shared one
+    has at least as many from it on in both texts.  For the smaller text that
+    leaves about a ninth of its shingles at similarity 0.8, so a passage that many
+    texts share does not bring them together unless it makes them alike.  The
+    largest class of a shingle is not paired with itself.
+    """
+    runs = sets.select("id", "size", F.explode("runs").alias("run"))
+    common = runs.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1")
+    rarest = Window.partitionBy("id").orderBy(F.coalesce("texts", F.lit(1)), "run")
+    placed = runs.join(common, "run", "left").withColumn("rest", F.col("size") + 1 - F.row_number().over(rarest)).where(
+        F.col("texts").isNotNull() & (F.col("rest") >= _at_least(similarity, F.col("size")))
+    )
+    held = written(
+        placed.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left")
+        .select("run", "id", "size", "rest", F.coalesce("root", "id").alias("root")),
+        "rare-shingles",
+    )
+    mixed = held.groupBy("run", "root").agg(F.count("*").alias("n")).groupBy("run").agg(
+        F.count("*").alias("classes"), F.max_by("root", F.struct("n", "root")).alias("main")
+    ).where("classes > 1")
+    held = held.join(mixed.select("run", "main"), "run").join(sets.select("id", "sketch"), "id").withColumn(
+        "main", F.col("main") == F.col("root")
+    )
+    share = 2 * similarity / (1 + similarity)
+    # Texts of the main class meet only the others, which are listed twice.
+    small = held.where(F.col("rest") >= _at_least(share, F.col("size"))).withColumn("side", F.col("main").cast("int"))
+    large = held.withColumn("side", F.explode(F.when(F.col("main"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))))
+    x, y = small.alias("x"), large.alias("y")
+    both = F.col("x.size") + F.col("y.size")
+    needed = _at_least(share / 2, both)
+    differ = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS))
+    return _ordered(x.join(
+        y,
+        (F.col("x.run") == F.col("y.run")) & (F.col("x.side") == F.col("y.side")) & (F.col("x.root") != F.col("y.root"))
+        & (F.col("x.size") <= F.col("y.size")) & (F.least("x.rest", "y.rest") >= needed) & (differ <= both - 2 * needed),
+    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+
+
 def _keyed_classes(documents: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
     """``doc_id`` and ``key`` of each document with ``text``, the first document
     with its text, and ``first``, the first of its class: structs of ``nameless``
@@ -194,16 +270,21 @@ def _keyed_classes(documents: DataFrame, similarity: float, shingle_words: int)
     nearest = F.max_by("leader", F.struct("reach", F.bitwise_not("leader")))
     pairs = written(_ordered(buckets.groupBy(F.col("id").alias("a")).agg(nearest.alias("b"))), "pairs")
     roots = component_roots(confirmed(pairs, documents, similarity, shingle_words))
-    tested, turn, quiet = pairs, 0, 0
-    while quiet < QUIET_TURNS:
+    tested, turn, found = pairs, 0, True
+    while found or turn < 2:
         pairs = _pairs_across(buckets, texts, roots, turn) if turn else _other_leaders(buckets, roots)
         pairs = written(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         links = written(confirmed(pairs, documents, similarity, shingle_words), "links")
-        if not links.isEmpty():
-            roots, quiet = component_roots(roots.union(links)), 0
-        elif turn:
-            quiet += 1
+        found = not links.isEmpty()
+        if found:
+            roots = component_roots(roots.union(links))
         tested, turn = tested.union(pairs), turn + 1
+    crowded = buckets.where(F.col("n") > NEIGHBOURS + 1).select("id").distinct()
+    sets = written(_shingle_sets(documents, crowded, shingle_words), "shingle-sets")
+    pairs = written(_pairs_by_rare_shingles(sets, roots, similarity).join(tested, ["a", "b"], "left_anti"), "pairs")
+    links = written(confirmed(pairs, documents, similarity, shingle_words), "links")
+    if not links.isEmpty():
+        roots = component_roots(roots.union(links))
     classes = texts.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").select(
         "text_key", F.coalesce("root", "id").alias("root"), F.struct("nameless", "id").alias("text")
     )

@@ -116,3 +116,13 @@ def test_copies_that_repeat_lines_more_often_share_a_band(spark):
         rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:44] + [repeated] * 300 + words[44:]))]
     found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
     assert all(r.class_id == r.doc_id // 2 * 2 for r in found)
+
+
+def test_every_alike_pair_among_half_alike_texts_is_linked(spark):
+    # All texts share a long passage; only texts 2k and 2k + 1 below 400 also share enough of their own words.
+    shared, rows = " ".join(f"s{i}" for i in range(245)), []
+    for k in range(2500):
+        group = k // 2 if k < 400 else k
+        rows.append((k, shared + "".join(f" g{group}w{i}" for i in range(30)) + "".join(f" k{k}w{i}" for i in range(25))))
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert all(r.class_id == (r.doc_id // 2 * 2 if r.doc_id < 400 else r.doc_id) for r in found)
