@@ -5,7 +5,8 @@ right singular vectors of the TF-IDF passages of the whole corpus, from a
 randomised decomposition whose sums are formed in the tasks.  Windows of every
 document that lie close to an item are candidates.  A candidate counts if most
 of the item's words stand in the window in order (their longest common
-subsequence), or many of them and the item's answer.
+subsequence), or many of them and the item's answer.  In a benchmark without
+answers, many words are enough if they are too numerous to meet by chance.
 
 Only words of the benchmark can tell an item, so a document is stored as the
 numbers of those words, and the latent space has one row for each of them.
@@ -34,6 +35,8 @@ LEAST_WORDS = 6
 COPIED = 0.8
 PARAPHRASED = 0.6
 ANSWER_WORDS = 5
+# In clean documents, up to 9 words of short items stand in order by chance.
+CHANCE_WORDS = 9
 SUM_WORDS = 1024  # vocabulary rows per partial sum
 SUM_FANS = 16
 
@@ -43,6 +46,7 @@ class Item:
     item_id: int
     words: np.ndarray  # numbers in the vocabulary, from 1
     answer: np.ndarray
+    answered: bool  # whether the benchmark gives the answer
 
 
 def read_items(benchmark: DataFrame) -> tuple[np.ndarray, list[Item]]:
@@ -66,7 +70,7 @@ def read_items(benchmark: DataFrame) -> tuple[np.ndarray, list[Item]]:
     vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *texts, *answers]))
     number = lambda words: np.searchsorted(vocabulary, words) + 1
     return vocabulary, [
-        Item(int(i), number(t), number(a)) for i, t, a in zip(table["item_id"], texts, answers) if len(t)
+        Item(int(i), number(t), number(a), "answer" in table) for i, t, a in zip(table["item_id"], texts, answers) if len(t)
     ]
 
 
@@ -289,12 +293,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = COSIN
                     row, i = int(document[at]), scales[scale][i]
                     begin = int(first[row]) + BLOCK * (at - int(first_block[row]))
                     words = numbers[begin:min(begin + BLOCK * scale, int(first[row + 1]))].tolist()
-                    share = whole[i].length(words) / whole[i].size
+                    in_order = whole[i].length(words)
+                    share = in_order / whole[i].size
                     if share < PARAPHRASED or share <= found.get((row, i), (0,))[0]:
                         continue
                     if share >= COPIED:
                         found[row, i] = (share, "copy")
-                    elif answer[i].length(words) >= 0.8 * answer[i].size:
+                    elif (not items[i].answered and in_order > CHANCE_WORDS) or answer[i].length(words) >= 0.8 * answer[i].size:
                         found[row, i] = (share, "paraphrase")
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array([ids[row].as_py() for row, _ in found], pa.int64()),

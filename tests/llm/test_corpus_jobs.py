@@ -126,3 +126,14 @@ def test_every_alike_pair_among_half_alike_texts_is_linked(spark):
         rows.append((k, shared + "".join(f" g{group}w{i}" for i in range(30)) + "".join(f" k{k}w{i}" for i in range(25))))
     found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
     assert all(r.class_id == (r.doc_id // 2 * 2 if r.doc_id < 400 else r.doc_id) for r in found)
+
+
+def test_passages_without_their_end_are_leaks_if_the_benchmark_has_no_answers(spark):
+    item, short = [f"item{i}" for i in range(36)], [f"short{i}" for i in range(10)]
+    rows = [(i, " ".join(f"d{i}w{j}" for j in range(90))) for i in range(30)]
+    rows += [(90, f"{BASE} {' '.join(item[:26])} {BASE}"), (91, f"{BASE} {' '.join(item[10:])} {BASE}"), (92, f"{BASE} {' '.join(short[:6])} {BASE}")]
+    documents = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    items = spark.createDataFrame([(1, " ".join(item), "item34 item35"), (2, " ".join(short), "short9")], "item_id BIGINT, text STRING, answer STRING")
+    found = lambda benchmark: {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()}
+    assert found(items.drop("answer")) == {(90, 1), (91, 1)}
+    assert found(items) == {(91, 1)}
