@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import (
-    byte_bpe, decontamination, html_text, near_duplicates, pseudonyms, quality_model, quality_rules, sharding, toxicity, warc,
+    byte_bpe, collocations, decontamination, html_text, near_duplicates, pseudonyms, quality_model, quality_rules, secret_scan, sharding,
+    toxicity, warc,
 )
 from tagloom.llm.labelled import fold
+from tagloom.session import new_work_path
 
 SHARDS = 24
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 3, 1
@@ -101,3 +103,25 @@ def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text with personal data replaced by pseudonyms."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(documents, spark.conf.get(PSEUDONYM_KEY, "tagloom"), count="n_replaced")
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets in every document: counts of three kinds, and all spans as text.
+
+    With the ledger of an earlier run only new texts and changed rules are
+    scanned; without one the scan starts anew.
+    """
+    found = secret_scan.scan_versions(table(spark, tables_dir, "documents"), ledger_path or new_work_path(spark, "secret-ledger"))
+    kinds = ("assign", "access", "hex")
+    of = lambda *chosen: F.filter("spans", lambda s: s["kind"].isin(*chosen))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    return found.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of(*kinds)), 256).alias("base_sha256"), listed("spans").alias("spans"),
+    )
