@@ -6,6 +6,7 @@
     python -m tagloom recommend-files --ratings posts.csv --tags tags.csv --media media.json --hashtag daily --out DIR
     python -m tagloom popular --tables DIR --hashtag daily
     python -m tagloom train --tables DIR --state DIR --out PATH
+    python -m tagloom challenge --tables DIR --models DIR
     python -m tagloom nightly --tables DIR --out DIR
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
@@ -54,6 +55,9 @@ def main(argv: list[str] | None = None) -> int:
     t = sub.add_parser("train", help="train the factor model; run again with the same state folder after a stop")
     for option in ("--tables", "--state", "--out"):
         t.add_argument(option, required=True)
+    c = sub.add_parser("challenge", help="retrain, and publish the new model only if it predicts better than the saved one")
+    for option in ("--tables", "--models"):
+        c.add_argument(option, required=True)
     n = sub.add_parser("nightly", help="load new files, retrain and republish")
     n.add_argument("--tables", required=True)
     n.add_argument("--out", required=True)
@@ -90,6 +94,10 @@ def main(argv: list[str] | None = None) -> int:
         from tagloom.plans import catalog
 
         catalog.train_factor_model_resumable(spark, args.tables, args.state).write.mode("overwrite").parquet(args.out)
+    elif args.command == "challenge":
+        from tagloom.plans import catalog
+
+        print(json.dumps(catalog.challenge_saved_model(spark, args.tables, args.models).first().asDict()))
     else:
         from tagloom.plans.nightly import refresh
 

@@ -15,8 +15,9 @@ MODEL_SEED = 42
 RANK = 8
 MAX_ITER = 10
 REG_PARAM = 0.01
-# User and item blocks of a fit; one block must fit in a task's memory.
+# User and item blocks of a fit: at least this many, and one for so many ratings.
 ALS_BLOCKS = 8
+RATINGS_PER_ALS_BLOCK = 4_000_000
 # Number of related tags returned per seed.
 TOP_K = 20
 # Smallest post count (inclusive) for a tag to count as popular.

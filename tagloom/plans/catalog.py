@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import codes as codes_ops
 from tagloom.operators import dictionary as dict_ops
-from tagloom.operators import foldin, popularity, profiles, ranking_quality, ratings as rating_ops, resolve, scoring, sketches
+from tagloom.operators import foldin, liked_together, popularity, profiles, ranking_quality, ratings as rating_ops, resolve, scoring, sketches
+from tagloom.operators import spelling
 from tagloom.operators.foldin import RELATED_TAGS_FIXED_MODEL_SQL
 from tagloom.operators.popularity import EXPLODE_RECOMMENDATIONS_SQL, POST_COUNT_SQL
 from tagloom.operators import split as split_ops
@@ -156,6 +157,13 @@ def split_ratings(spark, tables_dir):
     return split_ops.split_ratings(_t(spark, tables_dir, "tag_ratings"))
 
 
+def tags_liked_together(spark, tables_dir):
+    """For each tag the 20 tags most often liked by the same users."""
+    dictionary = _dictionary(spark, tables_dir)
+    liked = liked_together.liked_tags(_t(spark, tables_dir, "tag_ratings"), dictionary)
+    return liked_together.tags_liked_together(liked, dictionary)
+
+
 def unseen_test_ids(spark, tables_dir):
     return split_ops.unseen_test_ids(split_ops.split_ratings(_t(spark, tables_dir, "tag_ratings")))
 
@@ -209,6 +217,13 @@ def unresolved_hashtags(spark, tables_dir):
     return resolve.unresolved_hashtags(_resolved(spark, tables_dir))
 
 
+def suggest_tags_for_unresolved(spark, tables_dir):
+    """The tag spelled most like each typed hashtag that matches none."""
+    dictionary = _dictionary(spark, tables_dir)
+    unresolved = resolve.unresolved_hashtags(resolve.resolve_requests(_t(spark, tables_dir, "tag_requests"), dictionary))
+    return spelling.suggest_tags(unresolved, dictionary)
+
+
 def decode_labels(spark, tables_dir):
     return codes_ops.decode_client_labels(_t(spark, tables_dir, "tag_requests"), _t(spark, tables_dir, "code_lists"))
 
@@ -471,6 +486,24 @@ def train_factor_model_resumable(spark, tables_dir, state_path: str | None = Non
     return model_plans.factor_table(model)
 
 
+def challenge_saved_model(spark, tables_dir, models_path: str | None = None):
+    """Compare the saved model with a new one, published only if it is better.
+
+    The saved model is the one last published at ``models_path``, or that of
+    the tables if there is none.  Without ``models_path`` the new factors go to
+    a work folder of this run.
+    """
+    from tagloom import defaults
+    from tagloom.plans import challenge, jobs
+    from tagloom.session import new_work_path
+
+    models_path = models_path or new_work_path(spark, "challenge_saved_model")
+    saved = jobs.read_factor_model(spark, models_path) or model_plans.FactorModel(
+        _t(spark, tables_dir, "user_factors"), _t(spark, tables_dir, "tag_factors"), defaults.RANK, defaults.REG_PARAM
+    )
+    return challenge.challenge_saved_model(spark, _t(spark, tables_dir, "tag_ratings"), saved, models_path)
+
+
 def nightly_model_refresh(spark, tables_dir):
     from tagloom.plans import nightly
     from tagloom.session import new_work_path

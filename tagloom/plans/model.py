@@ -22,6 +22,10 @@ from tagloom.operators.split import split_ratings
 from tagloom.session import ensure_checkpoint_dir
 
 
+# The session setting that fixes the number of blocks of every fit.
+BLOCKS_SETTING = "spark.tagloom.als.blocks"
+
+
 @dataclass
 class FactorModel:
     user_factors: DataFrame
@@ -37,6 +41,10 @@ def _checked_int(col: str) -> F.Column:
     ).otherwise(F.raise_error(F.concat(F.lit(f"{col} outside the 32-bit id range: "), c.cast("string"))))
 
 
+def blocks_for(n_ratings: int) -> int:
+    return max(defaults.ALS_BLOCKS, -(-n_ratings // defaults.RATINGS_PER_ALS_BLOCK))
+
+
 def fit_factor_model(
     spark: SparkSession,
     training: DataFrame,
@@ -50,13 +58,14 @@ def fit_factor_model(
 
     Ids must fit in 32 bits (the model's id type); an id outside that range
     fails the job instead of being silently merged with another.  Each of
-    the ``num_blocks`` user and item blocks must fit in one task's memory;
-    raise it for large inputs.  It does not follow the cluster, because the
-    starting factors are drawn per block.  A checkpoint folder is set so long
-    iteration lineages are cut.
+    the ``num_blocks`` user and item blocks must fit in one task's memory.  The
+    number comes from the argument, else from ``spark.tagloom.als.blocks``, else
+    from the number of ratings.  It does not follow the cluster: the starting
+    factors are drawn per block, so the same ratings give the same model
+    everywhere.  A checkpoint folder is set so long iteration lineages are cut.
     """
     ensure_checkpoint_dir(spark)
-    blocks = num_blocks or defaults.ALS_BLOCKS
+    blocks = num_blocks or int(spark.conf.get(BLOCKS_SETTING, "0")) or blocks_for(training.count())
     data = training.select(
         _checked_int("user_id").alias("user"),
         _checked_int("tag_id").alias("item"),
@@ -105,11 +114,12 @@ def evaluate_holdout(
     max_iter: int = defaults.MAX_ITER,
     reg_param: float = defaults.REG_PARAM,
     seed: int = defaults.MODEL_SEED,
+    num_blocks: int | None = None,
 ) -> DataFrame:
     """Split valid ratings 80/20 by the seeded hash, fit on the 80% and report
     the error on the 20%, each test row counted once."""
     split = split_ratings(ratings)
     train = split.where("is_train").select("user_id", "tag_id", "rating")
     test = split.where(~F.col("is_train")).select("user_id", "tag_id", "rating")
-    model = fit_factor_model(spark, train, rank, max_iter, reg_param, seed)
+    model = fit_factor_model(spark, train, rank, max_iter, reg_param, seed, num_blocks)
     return evaluate_model(model, test)

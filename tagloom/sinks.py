@@ -146,3 +146,32 @@ def compact(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFr
     part = _write_part(reduce(spark.read.parquet(path).join(live, "part", "left_semi").drop("part")), path)
     replaced = live.select("part", F.lit(None).cast("string").alias("batch_id"), F.lit(True).alias("replaced"))
     _append_log(replaced.unionAll(spark.createDataFrame([(part, None, False)], LOG_SCHEMA)), path)
+
+
+def _versions_path(path: str) -> str:
+    return f"{path.rstrip('/')}/_versions"
+
+
+def publish_together(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> str:
+    """Write several tables as a new version and make it the current one.
+
+    Readers see either all tables of the version before or all new ones: the
+    entry that names the version is written last.  Earlier versions stay for
+    running readers and are left to the storage's own expiry.
+    """
+    version = f"v{uuid.uuid4().hex}"
+    for name, table in tables.items():
+        table.write.parquet(f"{path.rstrip('/')}/{version}/{name}")
+    versions = try_read(spark, _versions_path(path))
+    last = versions.agg(F.max("number")).first()[0] if versions is not None else None
+    entry = spark.createDataFrame([((last or 0) + 1, version)], "number BIGINT, version STRING")
+    entry.coalesce(1).write.mode("append").parquet(_versions_path(path))
+    return version
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder of the current version at ``path``; None before the first."""
+    versions = try_read(spark, _versions_path(path))
+    if versions is None:
+        return None
+    return f"{path.rstrip('/')}/{versions.orderBy(F.desc('number'), 'version').first()['version']}"
