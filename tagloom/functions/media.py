@@ -8,36 +8,25 @@ integer part, a string of ASCII digits gives that integer, and anything else
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tagloom import schemas
+from tagloom import defaults
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def payload_struct(payload: Column) -> Column:
-    """Parse a payload text with the fixed nested schema (null when broken).
+def strict_json(text: Column) -> Column:
+    """A text as VARIANT, null unless it is exactly one JSON value.
 
-    The parser stops at the end of the first value, so the text is wrapped in
-    an object with a closing member: anything after the document hides it.
+    All reading of documents goes through this parser, so a text is broken
+    either for every job or for none.  An object with a repeated key is broken.
     """
-    wrapped = F.from_json(
-        F.concat(F.lit('{"d":'), payload, F.lit(',"end":1}')),
-        T.StructType([T.StructField("d", schemas.MEDIA_PAYLOAD), T.StructField("end", T.IntegerType())]),
-        {"allowSingleQuotes": "false"},
-    )
-    return F.when(wrapped["end"] == 1, wrapped["d"])
-
-
-def strict_json(text: Column) -> Column:
-    """A text as VARIANT, null unless it is exactly one JSON value."""
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     whole = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
     return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def count_variant(payload: Column) -> Column:
-    return payload_struct(payload)["data"]["hashtag"]["edgeHashtagToMedia"]["count"]
+    return F.try_variant_get(strict_json(payload), defaults.POST_COUNT_PATH, "variant")
 
 
 def count_from_variant(v: Column) -> Column:
@@ -66,7 +55,7 @@ def payload_kind(payload: Column) -> Column:
 
 def kind_from_parsed(payload: Column, parsed: Column) -> Column:
     """:func:`payload_kind` given the payload and its :func:`strict_json`."""
-    raw = F.try_variant_get(parsed, "$.data.hashtag.edgeHashtagToMedia.count", "variant")
+    raw = F.try_variant_get(parsed, defaults.POST_COUNT_PATH, "variant")
     kind = F.schema_of_variant(raw)
     as_text = F.try_variant_get(raw, "$", "string")
     is_number = kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")

@@ -79,23 +79,3 @@ TABLES = {
     "user_factors": FACTORS,
     "tag_factors": FACTORS,
 }
-
-# The part of a media document the popularity jobs read.  The count is kept
-# as a VARIANT so a JSON number and a string of digits stay distinguishable;
-# captions and other fields are skipped by the parser.
-MEDIA_PAYLOAD = T.StructType([
-    T.StructField("data", T.StructType([
-        T.StructField("hashtag", T.StructType([
-            T.StructField("edgeHashtagToMedia", T.StructType([
-                T.StructField("count", T.VariantType()),
-            ])),
-        ])),
-    ])),
-])
-
-# A media document stored as one JSON object per line, with its tag name and
-# fetch time next to the payload fields.
-MEDIA_DOCUMENT_FILE = T.StructType([
-    T.StructField("tag_name", T.StringType()),
-    T.StructField("fetched_at", T.TimestampNTZType()),
-]).add("data", MEDIA_PAYLOAD["data"].dataType)

@@ -65,6 +65,8 @@ def test_read_media_documents_from_json_lines(spark, scratch):
         '{"tag_name":"dog","fetched_at":"2026-01-02T03:04:05","data":{"hashtag":{"edgeHashtagToMedia":{"count":"77"}}}}',
         '{"tag_name":"emu","fetched_at":"2026-01-02T03:04:05","data":{}}',
         '{"tag_name":"yak","data":{"hashtag":{"edgeHashtagToMedia":{"count":',
+        '{"tag_name":"fox","data":{"hashtag":{"edgeHashtagToMedia":{"count":120}}}} x',
+        "{'tag_name':'owl','data':{'hashtag':{'edgeHashtagToMedia':{'count':120}}}}",
     ]
     with open(f"{scratch}/media.json", "w") as f:
         f.write("\n".join(docs) + "\n")

@@ -21,6 +21,9 @@ def _document(count):
     (_document("120"), 120, "ok"),
     (_document("120") + " x", 0, "invalid_json"),
     (_document("120").replace('"', "'"), 0, "invalid_json"),
+    (_document("120") + ',"x":1', 0, "invalid_json"),
+    (_document("120")[:-1] + ',"x":NaN}', 0, "invalid_json"),
+    (_document("120")[:-1] + ',"data":{}}', 0, "invalid_json"),
     (_document("49.9999999"), 49, "ok"),
     (_document('"148"'), 148, "ok"),
     (_document('"148\\n"'), 0, "bad_count"),
