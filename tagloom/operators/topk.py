@@ -8,12 +8,13 @@ k best items per query.  A final window keeps the k best per query across
 item blocks.
 
 * Block counts come from the table sizes, so a cell holds at most about
-  ``queries_per_block x items_per_block`` scores and memory per task is
-  bounded whatever the data size.
+  ``queries_per_block x items_per_block`` scores and ``exclusions_per_block``
+  excluded pairs, and memory per task is bounded whatever the data size.
 * Each query row is copied once per item block and each item once per query
   block; nothing else is replicated.
 * Excluded pairs are routed to the one cell that holds them, so exclusion
-  lists of any length stay exact.
+  lists of any length stay exact.  The pairs of a very active user spread over
+  all item blocks; pairs without a query or an item are dropped first.
 * Ties are broken by the smaller item id, also at the cut of k.
 * Dot products are summed in index order from double-widened elements, the
   same arithmetic as :func:`tagloom.functions.vectors.dot`.
@@ -22,6 +23,7 @@ item blocks.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -143,11 +145,28 @@ def _make_kernel(k: int, rank: int, numerator, has_den: bool, has_self: bool):
     return kernel
 
 
-def _sizes(queries: DataFrame, items: DataFrame) -> tuple[int, int]:
-    """Row counts of both inputs in one job; they size the blocks."""
-    sides = queries.select(F.lit(0).alias("side")).unionByName(items.select(F.lit(1).alias("side")))
+def _sizes(*tables: DataFrame) -> list[int]:
+    """Row counts of all inputs in one job; they size the blocks."""
+    sides = reduce(DataFrame.unionByName, [t.select(F.lit(side).alias("side")) for side, t in enumerate(tables)])
     counts = {r["side"]: r["n"] for r in sides.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return counts.get(0, 0), counts.get(1, 0)
+    return [counts.get(side, 0) for side in range(len(tables))]
+
+
+def block_counts(n_queries: int, n_items: int, n_exclusions: int, slots: int, queries_per_block: int,
+                 items_per_block: int, exclusions_per_block: int) -> tuple[int, int]:
+    """Query blocks and item blocks that keep every cell within its limits."""
+    item_blocks = max(1, math.ceil(n_items / items_per_block))
+    return max(
+        math.ceil(n_queries / queries_per_block),
+        math.ceil(n_exclusions / (item_blocks * exclusions_per_block)),
+        # Enough cells for about four per task slot, so the last wave is short,
+        # but no cell with fewer than ~256 queries.
+        min(math.ceil(4 * slots / item_blocks), max(1, n_queries // 256)),
+    ), item_blocks
+
+
+def in_block(key: str, blocks: int) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
 def top_k_inner_product(
@@ -161,6 +180,7 @@ def top_k_inner_product(
     numerator: float | None = None,
     items_per_block: int = 50_000,
     queries_per_block: int = 20_000,
+    exclusions_per_block: int = 5_000_000,
     items_materialized: bool = False,
 ) -> DataFrame:
     """The k best items per query by score, as (qid, item_id, dot, score, rank).
@@ -190,21 +210,24 @@ def top_k_inner_product(
     items = items.select("item_id", *i_vec)
     if not items_materialized:
         items = items.checkpoint()
-    n_queries, n_items = _sizes(queries, items)
+    if exclusions is None:
+        exclusions = spark.createDataFrame([], "qid BIGINT, item_id BIGINT")
+    else:
+        exclusions = (
+            exclusions.select("qid", "item_id").distinct()
+            .join(items.select("item_id"), "item_id", "left_semi").join(queries.select("qid"), "qid", "left_semi").checkpoint()
+        )
+    n_queries, n_items, n_exclusions = _sizes(queries, items, exclusions)
     if n_items == 0 or n_queries == 0:
         empty = T.StructType(_CELL_SCHEMA.fields + [T.StructField("rank", T.IntegerType())])
         return spark.createDataFrame([], empty)
-    item_blocks = max(1, math.ceil(n_items / items_per_block))
-    # Enough cells for about four per task slot, so the last wave is short,
-    # but no cell with fewer than ~256 queries.
-    query_blocks = max(
-        math.ceil(n_queries / queries_per_block),
-        min(math.ceil(4 * default_parallelism(spark) / item_blocks), max(1, n_queries // 256)),
+    query_blocks, item_blocks = block_counts(
+        n_queries, n_items, n_exclusions, default_parallelism(spark), queries_per_block, items_per_block, exclusions_per_block
     )
 
     q = (
         queries
-        .withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(query_blocks)).cast("int"))
+        .withColumn("qb", in_block("qid", query_blocks))
         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))))
     )
     i = (
@@ -212,17 +235,15 @@ def top_k_inner_product(
             F.lit(0).alias("kind"), "item_id", F.lit(None).cast("bigint").alias("qid"),
             *[f"i{j}" for j in range(rank)],
         )
-        .withColumn("ib", F.pmod(F.xxhash64("item_id"), F.lit(item_blocks)).cast("int"))
+        .withColumn("ib", in_block("item_id", item_blocks))
         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     )
-    if exclusions is not None:
+    if n_exclusions:
         e = exclusions.select(
             F.lit(1).alias("kind"), "item_id", "qid",
             *[F.lit(None).cast("float").alias(f"i{j}") for j in range(rank)],
         )
-        e = e.withColumn("ib", F.pmod(F.xxhash64("item_id"), F.lit(item_blocks)).cast("int")).withColumn(
-            "qb", F.pmod(F.xxhash64("qid"), F.lit(query_blocks)).cast("int")
-        )
+        e = e.withColumn("ib", in_block("item_id", item_blocks)).withColumn("qb", in_block("qid", query_blocks))
         i = i.unionByName(e)
 
     kernel = _make_kernel(k, rank, numerator, has_den, has_self)
