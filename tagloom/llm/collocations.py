@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.llm.arrow_text import Spans, text_chunks
-from tagloom.llm.quotient_filter import Layout, counted, merged, packed, unpacked
+from tagloom.llm.quotient_filter import Layout, counted, from_planes, merged, packed, planes, unpacked
 from tagloom.llm.work_tables import written
 
 LONGEST = 4
@@ -26,10 +26,11 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
 CHUNK_BYTES = 8 << 20
 SHARD_ENTRIES = 4_000_000
+LEAST_SHARDS = 64
 SALTS = 32
 
 CHUNKS = "chunk BIGINT, tokens BINARY, words ARRAY<STRUCT<lang: STRING, word: STRING, n: BIGINT>>"
-FILTERS = "shard INT, slots BINARY, runs BINARY, remainders BINARY, counts BINARY"
+FILTERS = "pairs BOOLEAN, shard INT, slots BINARY, runs BINARY, remainders BINARY, counts BINARY"
 NGRAMS = ", ".join(f"id{i} BIGINT" for i in range(LONGEST)) + ", f BIGINT"
 
 
@@ -55,8 +56,8 @@ def pieces_of_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 def chunk_words(documents: DataFrame) -> DataFrame:
     """Runs of documents as numbered words, with the words of each number.
 
-    ``tokens`` holds 32-bit numbers: a word's place in ``words`` plus one, and
-    0 between pieces.
+    ``tokens`` holds the byte planes of 32-bit numbers: a word's place in
+    ``words`` plus one, and 0 between pieces.
     """
 
     def rows(batches):
@@ -84,7 +85,7 @@ def chunk_words(documents: DataFrame) -> DataFrame:
                 ["lang", "word", "n"],
             )
             yield pa.RecordBatch.from_arrays(
-                [pa.array([(task << 32) + n]), pa.array([tokens.tobytes()], pa.binary()),
+                [pa.array([(task << 32) + n]), pa.array([planes(tokens)], pa.binary()),
                  pa.ListArray.from_arrays(pa.array([0, len(pair)], pa.int32()), vocabulary)],
                 ["chunk", "tokens", "words"],
             )
@@ -94,55 +95,70 @@ def chunk_words(documents: DataFrame) -> DataFrame:
     return documents.select("text", lang).mapInArrow(rows, CHUNKS)
 
 
-def ngram_filters(chunks: DataFrame, layout: Layout) -> DataFrame:
+def layouts(largest_id: int, occurrences: int) -> tuple[int, Layout, Layout]:
+    """Bits per word id, and the layouts of word pairs and of longer n-grams."""
+    shard_bits = (max(LEAST_SHARDS, -(-occurrences // SHARD_ENTRIES)) - 1).bit_length()
+    width = max(int(largest_id).bit_length(), shard_bits, 20)
+    if width > 31:
+        raise ValueError(f"word id {largest_id} does not fit in 31 bits")
+    return width, Layout.of(width, shard_bits), Layout.of(2 * width, shard_bits)
+
+
+def ngram_filters(chunks: DataFrame, width: int, pairs: Layout, longer: Layout) -> DataFrame:
     """The n-grams of each chunk as filters, one row per chunk and shard.
 
     ``ids`` lists the places of frequent words in the chunk's vocabulary and
-    their ids.
+    their ids.  Word pairs have filters of their own, with short remainders.
     """
 
     def rows(batches):
+        w = np.uint64(width)
         for batch in batches:
             for tokens, ids in zip(batch.column("tokens"), batch.column("ids")):
-                tokens = np.frombuffer(tokens.as_buffer(), np.uint32)
+                tokens = from_planes(tokens.as_buffer(), np.uint32)
                 place, number = (ids.values.field(name).to_numpy() for name in ("pos", "id"))
                 lookup = np.zeros(int(tokens.max()) + 1, np.uint64)
                 lookup[place + 1] = number
                 words = np.append(lookup[tokens], np.zeros(LONGEST, np.uint64))
                 columns = [words[i:len(tokens) + i] for i in range(LONGEST)]
-                quotients, remainders = [], []
+                # One length at a time: only its n-grams are held in memory.
                 at = np.flatnonzero(columns[0])
                 for size in range(2, LONGEST + 1):
                     at = at[columns[size - 1][at] > 0]
-                    blank = np.zeros(len(at), np.uint64)
-                    q, r = layout.split([c[at] if i < size else blank for i, c in enumerate(columns)])
-                    quotients.append(q)
-                    remainders.append(r)
-                entries = counted(np.concatenate(quotients), np.concatenate(remainders))
-                parts = [(shard, *packed(part)) for shard, part in layout.shards(entries)]
-                if parts:
-                    shard, *blobs = zip(*parts)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(shard, pa.int32()), *(pa.array(b, pa.binary()) for b in blobs)],
-                        ["shard", "slots", "runs", "remainders", "counts"],
-                    )
+                    layout = pairs if size == 2 else longer
+                    a, b, *more = (column[at] for column in columns[:size])
+                    if more:
+                        a, b = (a << w) | b, more[0] << w
+                        b |= more[1] if size == 4 else np.uint64(0)
+                    del more
+                    parts = [(shard, *packed(part)) for shard, part in layout.shards(counted(*layout.split(a, b)))]
+                    del a, b
+                    if parts:
+                        shard, *blobs = zip(*parts)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([size == 2] * len(parts)), pa.array(shard, pa.int32()), *(pa.array(blob, pa.binary()) for blob in blobs)],
+                            ["pairs", "shard", "slots", "runs", "remainders", "counts"],
+                        )
 
     return chunks.mapInArrow(rows, FILTERS)
 
 
-def merged_counts(filters: DataFrame, layout: Layout, min_count: int) -> DataFrame:
+def merged_counts(filters: DataFrame, width: int, pairs: Layout, longer: Layout, min_count: int) -> DataFrame:
     """N-grams found ``min_count`` times or more in all chunks, as word ids."""
 
-    def merge(table: pa.Table) -> pa.Table:
+    def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         columns = (table.column(name).to_pylist() for name in ("slots", "runs", "remainders", "counts"))
         total = merged([unpacked(*blobs) for blobs in zip(*columns)])
         often = total.counts >= min_count
-        ids = layout.join(total.quotients[often], total.remainders[often])
+        is_pairs = key[0].as_py()
+        a, b = (pairs if is_pairs else longer).join(total.quotients[often], total.remainders[often])
+        w, low = np.uint64(width), np.uint64((1 << width) - 1)
+        ids = (a, b, a & np.uint64(0), b & np.uint64(0)) if is_pairs else (a >> w, a & low, b >> w, b & low)
         return pa.Table.from_arrays(
             [pa.array(c.astype(np.int64)) for c in (*ids, total.counts[often])], [*(f"id{i}" for i in range(LONGEST)), "f"]
         )
 
-    return filters.groupBy("shard").applyInArrow(merge, NGRAMS)
+    return filters.groupBy("pairs", "shard").applyInArrow(merge, NGRAMS)
 
 
 def frequent_phrases(documents: DataFrame, min_count: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -167,11 +183,11 @@ def frequent_phrases(documents: DataFrame, min_count: int = 30) -> tuple[DataFra
     size = frequent.agg(F.max("task"), F.max("row"), F.sum("f")).first()
     task_bits, row_bits = (int(n or 0).bit_length() for n in size[:2])
     frequent = frequent.select("lang", "word", "f", (F.shiftleft("task", row_bits) + F.col("row") + 1).alias("id"))
-    layout = Layout.of(1 << (task_bits + row_bits), (LONGEST - 1) * int(size[2] or 0), SHARD_ENTRIES)
+    plan = layouts(1 << (task_bits + row_bits), 2 * int(size[2] or 0))
 
     ids = vocabulary.join(frequent, ["lang", "word"]).groupBy("chunk").agg(F.collect_list(F.struct("pos", "id")).alias("ids"))
-    filters = ngram_filters(chunks.select("chunk", "tokens").join(ids, "chunk").select("tokens", "ids"), layout)
-    ngrams = written(merged_counts(filters, layout, min_count), "phrase-ngrams")
+    filters = ngram_filters(chunks.select("chunk", "tokens").join(ids, "chunk").select("tokens", "ids"), *plan)
+    ngrams = written(merged_counts(filters, *plan, min_count), "phrase-ngrams")
 
     key = [*(f"id{i}" for i in range(LONGEST)), "f"]
     spelled = (

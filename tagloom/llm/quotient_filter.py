@@ -1,6 +1,6 @@
 """Counting quotient filters over packed word-id n-grams.
 
-Up to four word ids are packed into one number, which an invertible permutation
+An n-gram's word ids are packed into one number, which an invertible permutation
 scatters evenly.  Its high bits, the quotient, name a slot; the remainder is
 kept in full, so a filter counts without errors and gives its n-grams back.
 Filters are sorted by quotient and remainder, so two of them merge like lists,
@@ -31,13 +31,17 @@ def counted(quotients: np.ndarray, remainders: np.ndarray, counts: np.ndarray |
     """A filter of entries in any order; the counts of equal entries add up."""
     order = np.lexsort((remainders, quotients))
     quotients, remainders = quotients[order], remainders[order]
-    first = np.ones(len(order), bool)
+    if counts is not None:
+        counts = counts[order]
+    n = len(order)
+    del order
+    first = np.ones(n, bool)
     first[1:] = (quotients[1:] != quotients[:-1]) | (remainders[1:] != remainders[:-1])
     at = np.flatnonzero(first)
     if counts is None:
-        sums = np.diff(np.append(at, len(order)))
+        sums = np.diff(np.append(at, n))
     else:
-        sums = np.add.reduceat(counts[order].astype(np.int64), at) if len(at) else np.zeros(0, np.int64)
+        sums = np.add.reduceat(counts.astype(np.int64), at) if len(at) else np.zeros(0, np.int64)
     return Filter(quotients[at], remainders[at], sums)
 
 
@@ -54,63 +58,69 @@ def _numbers(data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(data, f"u{len(data) // n}")
 
 
+def planes(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all next ones, and so on: unused high bytes become
+    runs of zeros, which the compression of shuffles and files removes."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, dtype) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).reshape(-1)
+
+
 def packed(entries: Filter) -> tuple[bytes, bytes, bytes, bytes]:
     """Occupied slots, entries per slot, remainders and counts of a filter."""
     slots, runs = np.unique(entries.quotients, return_counts=True)
-    return slots.tobytes(), runs.astype(np.uint32).tobytes(), entries.remainders.tobytes(), _smallest(entries.counts)
+    return slots.tobytes(), runs.astype(np.uint32).tobytes(), planes(entries.remainders), _smallest(entries.counts)
 
 
 def unpacked(slots: bytes, runs: bytes, remainders: bytes, counts: bytes) -> Filter:
-    remainders = np.frombuffer(remainders, np.uint64)
+    remainders = from_planes(remainders, np.uint64)
     quotients = np.repeat(np.frombuffer(slots, np.uint64), np.frombuffer(runs, np.uint32))
     return Filter(quotients, remainders, _numbers(counts, len(remainders)))
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How n-grams of ids with ``width`` bits become slots and remainders.
+    """How numbers of two halves with ``half`` bits become slots and remainders.
 
-    The packed number has ``4 * width`` bits, of which the remainder takes 64.
-    ``shard_bits`` of the quotient choose the shard.
+    The quotient is the high ``slot_bits`` of the permuted number, and its first
+    ``shard_bits`` choose the shard.
     """
 
-    width: int
+    half: int
+    slot_bits: int
     shard_bits: int
 
     @classmethod
-    def of(cls, largest_id: int, occurrences: int, shard_size: int, least_shards: int = 64) -> Layout:
-        """Room for ids up to ``largest_id``, in shards of about ``shard_size`` entries."""
-        shard_bits = (max(least_shards, -(-occurrences // shard_size)) - 1).bit_length()
-        width = max(int(largest_id).bit_length(), 16 + -(-shard_bits // 4))
-        if width > 31:
-            raise ValueError(f"word id {largest_id} does not fit in 31 bits")
-        return cls(width, shard_bits)
+    def of(cls, half: int, shard_bits: int) -> Layout:
+        slot_bits = max(2 * half - 64, shard_bits, 16)
+        if not slot_bits <= half <= 63:
+            raise ValueError(f"numbers of 2 x {half} bits do not fit {1 << shard_bits} shards")
+        return cls(half, slot_bits, shard_bits)
 
     def _mixed(self, half: np.ndarray, constant: int) -> np.ndarray:
-        return mix(half + np.uint64(constant)) & np.uint64((1 << 2 * self.width) - 1)
+        return mix(half + np.uint64(constant)) & np.uint64((1 << self.half) - 1)
 
-    def split(self, ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Quotients and remainders of n-grams given as four columns of ids;
-        shorter n-grams end in zeros."""
-        w = np.uint64(self.width)
-        a, b = (ids[0] << w) | ids[1], (ids[2] << w) | ids[3]
+    def split(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Quotients and remainders of numbers with high half a and low half b."""
         for constant in ROUNDS:
             a, b = b, a ^ self._mixed(b, constant)
-        kept = np.uint64(64 - 2 * self.width)
-        return a >> kept, ((a & ((np.uint64(1) << kept) - np.uint64(1))) << (w + w)) | b
-
-    def join(self, quotients: np.ndarray, remainders: np.ndarray) -> list[np.ndarray]:
-        """The ids that :meth:`split` was given."""
-        w, kept = np.uint64(self.width), np.uint64(64 - 2 * self.width)
-        half, low = np.uint64((1 << 2 * self.width) - 1), np.uint64((1 << self.width) - 1)
-        a, b = (quotients << kept) | (remainders >> (w + w)), remainders & half
+        kept = self.half - self.slot_bits
+        return a >> np.uint64(kept), ((a & np.uint64((1 << kept) - 1)) << np.uint64(self.half)) | b
+
+    def join(self, quotients: np.ndarray, remainders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The halves that :meth:`split` was given."""
+        a = (quotients << np.uint64(self.half - self.slot_bits)) | (remainders >> np.uint64(self.half))
+        b = remainders & np.uint64((1 << self.half) - 1)
         for constant in reversed(ROUNDS):
             a, b = b ^ self._mixed(a, constant), a
-        return [a >> w, a & low, b >> w, b & low]
+        return a, b
 
     def shards(self, entries: Filter):
         """The parts of a filter by shard, as ``(shard, filter)``."""
-        shard = entries.quotients >> np.uint64(4 * self.width - 64 - self.shard_bits)
+        shard = entries.quotients >> np.uint64(self.slot_bits - self.shard_bits)
         first = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(shard) else []
         for start, end in zip(first, [*first[1:], len(shard)]):
             yield int(shard[start]), Filter(*(column[start:end] for column in entries))

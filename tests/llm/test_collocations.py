@@ -54,15 +54,14 @@ def test_phrases_equal_a_plain_count(spark):
     assert collocations.collocations(frame.where("text = ''")).collect() == []
 
 
-def test_filters_keep_every_ngram_and_its_count():
+def test_filters_keep_every_number_and_its_count():
     rng = np.random.default_rng(3)
-    for largest, occurrences in ((10, 0), (1 << 22, 10**9), ((1 << 31) - 1, 10**15)):
-        layout = Layout.of(largest, occurrences, 1 << 20)
-        ids = [rng.integers(0, largest + 1, 5000).astype(np.uint64) for _ in range(4)]
-        quotients, remainders = layout.split(ids)
-        assert all((a == b).all() for a, b in zip(layout.join(quotients, remainders), ids))
+    for half, shard_bits in ((20, 6), (20, 20), (40, 6), (62, 30)):
+        layout = Layout.of(half, shard_bits)
+        numbers = [rng.integers(0, 1 << half, 5000).astype(np.uint64) for _ in range(2)]
+        quotients, remainders = layout.split(*numbers)
+        assert all((a == b).all() for a, b in zip(layout.join(quotients, remainders), numbers))
         halves = [counted(quotients[s], remainders[s]) for s in (slice(0, 3000), slice(2000, 5000))]
-        parts = [unpacked(*packed(part)) for half in halves for _, part in layout.shards(half)]
-        total = merged(parts)
-        plain = Counter(zip(*(c.tolist() for c in [np.concatenate([c[:3000], c[2000:]]) for c in ids])))
-        assert Counter(dict(zip(zip(*(c.tolist() for c in layout.join(*total[:2]))), total.counts.tolist()))) == plain
+        total = merged([unpacked(*packed(part)) for half in halves for _, part in layout.shards(half)])
+        plain = Counter(zip(*(np.concatenate([c[:3000], c[2000:]]).tolist() for c in numbers)))
+        assert dict(zip(zip(*(c.tolist() for c in layout.join(*total[:2]))), total.counts.tolist())) == plain
