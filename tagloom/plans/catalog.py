@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tagloom.operators import codes as codes_ops
 from tagloom.operators import dictionary as dict_ops
 from tagloom.operators import foldin, liked_together, popularity, profiles, ranking_quality, ratings as rating_ops, resolve, scoring, sketches
-from tagloom.operators import spelling
+from tagloom.operators import answers, merge_tags, spelling, trends
 from tagloom.operators.foldin import RELATED_TAGS_FIXED_MODEL_SQL
 from tagloom.operators.popularity import EXPLODE_RECOMMENDATIONS_SQL, POST_COUNT_SQL
 from tagloom.operators import split as split_ops
@@ -164,6 +164,18 @@ def tags_liked_together(spark, tables_dir):
     return liked_together.tags_liked_together(liked, dictionary)
 
 
+def trending_tags(spark, tables_dir):
+    """The 20 tags of each week that gained the most users."""
+    return trends.trending_tags(_t(spark, tables_dir, "tag_ratings"), _dictionary(spark, tables_dir))
+
+
+def backtest_by_month(spark, tables_dir):
+    """The model's error on each month, learnt from what came before it."""
+    from tagloom.plans import backtest
+
+    return backtest.backtest_by_month(spark, _t(spark, tables_dir, "tag_ratings"))
+
+
 def unseen_test_ids(spark, tables_dir):
     return split_ops.unseen_test_ids(split_ops.split_ratings(_t(spark, tables_dir, "tag_ratings")))
 
@@ -224,6 +236,23 @@ def suggest_tags_for_unresolved(spark, tables_dir):
     return spelling.suggest_tags(unresolved, dictionary)
 
 
+def answer_search_requests(spark, tables_dir):
+    """Popular related tags of every request, misspelt and new tags included."""
+    counts = popularity.post_counts_by_name(_t(spark, tables_dir, "tag_media"))
+    return answers.answer_requests(
+        answers.request_seeds(_resolved(spark, tables_dir), suggest_tags_for_unresolved(spark, tables_dir)),
+        recommend_all_tags_fixed_model(spark, tables_dir), tags_liked_together(spark, tables_dir),
+        _t(spark, tables_dir, "tag_factors"), counts,
+    )
+
+
+def merge_duplicate_tags(spark, tables_dir):
+    """Tags that differ only in case, width, '#' or outer spaces, as one."""
+    dictionary, ratings = _dictionary(spark, tables_dir), _t(spark, tables_dir, "tag_ratings")
+    merged = merge_tags.merged_tag_ids(dictionary)
+    return merge_tags.merged_tags(dictionary, merged, merge_tags.with_kept_ids(ratings, merged))
+
+
 def decode_labels(spark, tables_dir):
     return codes_ops.decode_client_labels(_t(spark, tables_dir, "tag_requests"), _t(spark, tables_dir, "code_lists"))
 
