@@ -32,6 +32,42 @@ def _query_names() -> list[str]:
     )
 
 
+def run(spark, args, parser) -> None:
+    """Run one command; its results are written or printed when it returns."""
+    if args.command == "query":
+        from tagloom.plans import catalog
+
+        if args.name not in _query_names():
+            parser.error(f"unknown query {args.name!r}; see 'python -m tagloom list'")
+        getattr(catalog, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+    elif args.command == "recommend":
+        from tagloom.plans.recommend import run_hashtag_job
+
+        run_hashtag_job(spark, args.ratings, args.hashtags, args.hashtag, args.out)
+    elif args.command == "recommend-files":
+        from tagloom.plans.recommend import run_files_job
+
+        run_files_job(spark, args.ratings, args.tags, args.media, args.hashtag, args.out)
+    elif args.command == "popular":
+        from tagloom.plans import catalog
+
+        # At most 20 rows.
+        for row in catalog.popular_tags_for_hashtag(spark, args.tables, args.hashtag).collect():
+            print(json.dumps(row.asDict(), ensure_ascii=False))
+    elif args.command == "train":
+        from tagloom.plans import catalog
+
+        catalog.train_factor_model_resumable(spark, args.tables, args.state).write.mode("overwrite").parquet(args.out)
+    elif args.command == "challenge":
+        from tagloom.plans import catalog
+
+        print(json.dumps(catalog.challenge_saved_model(spark, args.tables, args.models).first().asDict()))
+    else:
+        from tagloom.plans.nightly import refresh
+
+        print(json.dumps(refresh(spark, args.tables, args.out)))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tagloom", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -69,39 +105,11 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"tagloom-{args.command}").getOrCreate()
-    if args.command == "query":
-        from tagloom.plans import catalog
-
-        if args.name not in _query_names():
-            parser.error(f"unknown query {args.name!r}; see 'python -m tagloom list'")
-        getattr(catalog, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
-    elif args.command == "recommend":
-        from tagloom.plans.recommend import run_hashtag_job
-
-        run_hashtag_job(spark, args.ratings, args.hashtags, args.hashtag, args.out)
-    elif args.command == "recommend-files":
-        from tagloom.plans.recommend import run_files_job
-
-        run_files_job(spark, args.ratings, args.tags, args.media, args.hashtag, args.out)
-    elif args.command == "popular":
-        from tagloom.plans import catalog
+    from tagloom.session import released_work
 
-        # At most 20 rows.
-        for row in catalog.popular_tags_for_hashtag(spark, args.tables, args.hashtag).collect():
-            print(json.dumps(row.asDict(), ensure_ascii=False))
-    elif args.command == "train":
-        from tagloom.plans import catalog
-
-        catalog.train_factor_model_resumable(spark, args.tables, args.state).write.mode("overwrite").parquet(args.out)
-    elif args.command == "challenge":
-        from tagloom.plans import catalog
-
-        print(json.dumps(catalog.challenge_saved_model(spark, args.tables, args.models).first().asDict()))
-    else:
-        from tagloom.plans.nightly import refresh
-
-        print(json.dumps(refresh(spark, args.tables, args.out)))
+    spark = SparkSession.builder.appName(f"tagloom-{args.command}").getOrCreate()
+    with released_work(spark):
+        run(spark, args, parser)
     return 0
 
 
