@@ -2,14 +2,16 @@
 
 A page is read into a tree of elements that forgives missing end tags.  Every
 text block passes points for its length and commas to the elements around it,
-fewer the further out and the more of it is links.  The container with the
-most points is the article; siblings that score well beside it are kept too.
+half as many at each step out and the fewer the more of it is links.  The
+container with the most points is the article; siblings that score well beside
+it are kept too, and so are the headline and lead before it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,17 +38,24 @@ CLOSES = {
     "a": ({"a"}, set(BLOCKS)),
 }
 DROPPED = frozenset(
-    "head nav footer aside form button select option svg math canvas object audio video map menu dialog template "
+    "head nav footer aside form button select option svg canvas object audio video map menu dialog template "
     "noscript search script style textarea title iframe noembed noframes xmp".split()
 )
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu".split())
-# Words in a class or id that mark page furniture.
+# Words in a class or id that mark page furniture, if all its other words are common ones.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer login masthead menu menubar modal nav navbar navigation newsletter notice notices outbrain "
     "pager pagination popup promo promotion related replies respond share sharing shoutbox sidebar signup social "
     "sponsor sponsored subscribe taboola toolbar widget widgets".split()
 )
+COMMON = frozenset(
+    "area bar block body bottom box button buttons container content count fixed form global group icon icons inner item items left link "
+    "links list main more news outer page panel popular post posts right section site slot stories text thread title top unit wrap wrapper".split()
+)
+HEADINGS = frozenset(("h1", "h2", "h3"))
+# Points that a paragraph before the article needs to count as its lead.
+LEAD_POINTS = 1.5
 
 MARKUP = re.compile(
     r"""<!--(?:>|->|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)|</[^>]*(?:>|\Z)""",
@@ -56,7 +65,13 @@ ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)\s*(?:=\s*("[
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
-def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def is_furniture(tag: str, attributes: str, in_article: bool) -> bool | None:
+    """Whether an element is page furniture; None: only if it is mostly links.
+
+    A name such as ``related-work`` may be that of an article's section, while
+    ``related-posts`` is not.
+    """
+    unsure = False
     if tag in DROPPED or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes.lower():
@@ -64,8 +79,12 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name in ("class", "id"):
-            if any(part.lower() in FURNITURE for part in NAME_PARTS.findall(value)):
-                return True
+            for word in value.split():
+                parts = {part.lower() for part in NAME_PARTS.findall(word)}
+                if parts & FURNITURE:
+                    if parts <= FURNITURE | COMMON:
+                        return True
+                    unsure = True
         elif name == "role":
             if value.lower() in DROPPED_ROLES:
                 return True
@@ -73,7 +92,7 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         elif name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
             return True
-    return False
+    return None if unsure else False
 
 
 class Page:
@@ -82,7 +101,9 @@ class Page:
     def __init__(self, source: str):
         self.tags, self.parents, self.ends, self.dropped = ["#page"], [0], [0], [False]
         self.blocks: list[tuple[int, str, float]] = []  # element, text, share of it in links
+        self._unsure: set[int] = set()
         self._open = [0]
+        self._counts = Counter()  # open elements by tag
         self._words: list[str] = []
         self._linked = self._links = 0
         self._read(source)
@@ -113,16 +134,22 @@ class Page:
         if tag in VOID:
             return
         parent = self._open[-1]
-        in_article = any(self.tags[e] in ("article", "main") for e in self._open) if tag == "header" else False
+        in_article = self._counts["article"] + self._counts["main"] > 0
+        furniture = is_furniture(tag, attributes, in_article)
+        if furniture is None:
+            self._unsure.add(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
         self.ends.append(0)
-        self.dropped.append(self.dropped[parent] or is_furniture(tag, attributes, in_article))
+        self.dropped.append(self.dropped[parent] or bool(furniture))
+        self._counts[tag] += 1
         self._open.append(len(self.tags) - 1)
         self._links += tag == "a"
 
     def _close(self, names: set[str], boundary: set[str]) -> None:
         """Close the nearest open element of these names, with all inside it."""
+        if not any(self._counts[name] for name in names):
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self.tags[self._open[depth]]
             if tag in names:
@@ -131,6 +158,7 @@ class Page:
                 for element in self._open[depth:]:
                     self.ends[element] = len(self.tags)
                     self._links -= self.tags[element] == "a"
+                    self._counts[self.tags[element]] -= 1
                 del self._open[depth:]
                 return
             if tag in boundary:
@@ -158,18 +186,34 @@ class Page:
         for element in self._open:
             self.ends[element] = len(self.tags)
 
+    def _drop_links(self) -> None:
+        """Drop the elements of unsure names that are mostly links."""
+        length, linked = [0.0] * len(self.tags), [0.0] * len(self.tags)
+        for element, text, share in self.blocks:
+            length[element] += len(text)
+            linked[element] += len(text) * share
+        for element in range(len(self.tags) - 1, 0, -1):
+            length[self.parents[element]] += length[element]
+            linked[self.parents[element]] += linked[element]
+        for element in range(1, len(self.tags)):
+            self.dropped[element] = self.dropped[self.parents[element]] or (
+                self.dropped[element] or element in self._unsure and 2 * linked[element] > length[element]
+            )
+        self.blocks = [block for block in self.blocks if not self.dropped[block[0]]]
+
     def main_text(self) -> str:
+        if self._unsure:
+            self._drop_links()
         if not self.blocks:
             return ""
-        score = [0.0] * len(self.tags)
+        # Parents come before their children, so one pass from the end adds up.
+        own, score = [0.0] * len(self.tags), [0.0] * len(self.tags)
         for element, text, linked in self.blocks:
             points = (1 + text.count(",") + min(len(text) / 100, 10)) * (1 - linked)
-            around, share = self.parents[element] if self.tags[element] != "body" else element, 1
-            while True:
-                score[around] += points / share
-                if around == 0:
-                    break
-                around, share = self.parents[around], share + 1
+            own[element] += points
+            score[element if self.tags[element] == "body" else self.parents[element]] += points
+        for element in range(len(self.tags) - 1, 0, -1):
+            score[self.parents[element]] += score[element] / 2
         best = max(range(len(score)), key=lambda e: (score[e], e))
         # An article split into sections is one article.
         around = best
@@ -178,13 +222,20 @@ class Page:
                 best = around
                 break
             around = self.parents[around]
-        kept = [(best, self.ends[best])]
+        kept = [best]
         if best and self.tags[best] != "body":
+            whole = self.tags[best] in ("article", "main")
             kept += [
-                (e, self.ends[e]) for e in range(1, len(self.tags))
-                if self.parents[e] == self.parents[best] and e != best and score[e] >= max(3.0, 0.2 * score[best])
+                e for e in range(1, len(self.tags))
+                if self.parents[e] == self.parents[best] and e != best and (
+                    score[e] >= max(3.0, 0.2 * score[best])
+                    or not whole and e < best and own[e] and (self.tags[e] in HEADINGS or own[e] >= LEAD_POINTS)
+                )
             ]
-        return "\n\n".join(text for element, text, _ in self.blocks if any(a <= element < b for a, b in kept))
+        inside = bytearray(len(self.tags))
+        for e in kept:
+            inside[e:self.ends[e]] = b"\x01" * (self.ends[e] - e)
+        return "\n\n".join(text for element, text, _ in self.blocks if inside[element])
 
 
 def extract_text(source: str | None) -> str:
