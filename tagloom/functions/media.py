@@ -21,8 +21,9 @@ def strict_json(text: Column) -> Column:
     either for every job or for none.  An object with a repeated key is broken.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    whole = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    # One value and the zero; written as a filter so that the text is parsed once.
+    whole = F.filter(F.array(F.try_variant_get(pair, "$", "array<variant>")), lambda values: F.size(values) == 2)
+    return F.get(whole, F.lit(0))[0]
 
 
 def count_variant(payload: Column) -> Column:

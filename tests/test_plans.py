@@ -50,7 +50,7 @@ def test_heavy_hitters_scan_ratings_once(spark, tables):
     assert "ReusedExchange" in plan
 
 
-def test_media_payload_parse_keeps_only_the_count(spark, tables):
-    plan = _plan(catalog.load_post_counts(spark, tables))
-    assert "from_json" in plan and "edgeHashtagToMedia" in plan
-    assert "caption" not in plan
+def test_media_payload_is_parsed_once(spark, tables):
+    # Strict parsing reads the whole document, so one pass per row matters.
+    plan = catalog.load_post_counts(spark, tables)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parsejson") == 1 and "edgehashtagtomedia" in plan
