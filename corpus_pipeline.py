@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import byte_bpe, decontamination, near_duplicates, pseudonyms, quality_model
-from tagloom.llm.queries import PSEUDONYM_KEY, QUALITY_THRESHOLD, table
+from tagloom.llm.queries import QUALITY_THRESHOLD, table
 from tagloom.llm.work_tables import written
 
 
@@ -33,7 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put pseudonyms for personal data."""
-    return pseudonyms.pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY, "tagloom"))
+    return pseudonyms.pseudonymise(docs, pseudonyms.session_key(spark))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.arrow_text import SpanHasher, flat_bytes, plain_words, text_chunks
+from tagloom.llm.near_duplicates import own_key
 from tagloom.llm.shared_objects import share, shared_value
 from tagloom.llm.work_tables import written
 
@@ -38,7 +39,7 @@ ANSWER_WORDS = 5
 # In clean documents, up to 9 words of short items stand in order by chance.
 CHANCE_WORDS = 9
 SUM_WORDS = 1024  # vocabulary rows per partial sum
-SUM_FANS = 16
+SUMMED_AT_ONCE = 32
 
 
 @dataclass
@@ -55,8 +56,8 @@ def read_items(benchmark: DataFrame) -> tuple[np.ndarray, list[Item]]:
     ``answer`` is taken from the column of that name, if there is one, and
     else from the last words of the text.  Items without words are left out.
     """
-    columns = ["item_id", "text"] + ["answer"] * ("answer" in benchmark.columns)
-    table = benchmark.select(*columns).toPandas()
+    columns = ["text"] + ["answer"] * ("answer" in benchmark.columns)
+    table = benchmark.select("item_id", *(F.lower(name).alias(name) for name in columns)).toPandas()
     hasher = SpanHasher()
 
     def hashed(texts) -> list[np.ndarray]:
@@ -91,7 +92,8 @@ def numbered_words(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
             packed = [numbers[a:b].tobytes() for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "words"])
 
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+    # The words are compared in lower case, in all alphabets.
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text")).mapInArrow(
         rows, "doc_id BIGINT, words BINARY"
     )
 
@@ -129,8 +131,9 @@ def _sums_by_key(keys: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 def _summed(numbered: DataFrame, of, shape: tuple[int, int]) -> np.ndarray:
     """Add up a matrix that every task forms from its documents.
 
-    Tasks send it in blocks of rows, which are added in two steps, so neither
-    one task nor the driver receives the matrices of all tasks.
+    Tasks send it in blocks of rows.  Each step adds up to ``SUMMED_AT_ONCE``
+    of them, with as many steps as the number of tasks needs, so neither one
+    task nor the driver receives the matrices of all tasks.
     """
 
     def partial(batches):
@@ -144,11 +147,16 @@ def _summed(numbered: DataFrame, of, shape: tuple[int, int]) -> np.ndarray:
 
     def add(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
         total = np.sum([np.frombuffer(sums) for sums in table["sums"]], axis=0)
-        return pd.DataFrame({"part": [key[0]], "sums": [total.tobytes()]})
-
-    sums = numbered.mapInArrow(partial, "part INT, sums BINARY").withColumn("fan", F.spark_partition_id() % SUM_FANS)
-    sums = sums.groupBy("part", "fan").applyInPandas(add, "part INT, sums BINARY")
-    sums = sums.groupBy("part").applyInPandas(add, "part INT, sums BINARY").toPandas().sort_values("part")
+        return pd.DataFrame({"part": [key[0]], "sender": [key[1]], "sums": [total.tobytes()]})
+
+    senders = numbered.rdd.getNumPartitions()
+    sums = numbered.mapInArrow(partial, "part INT, sums BINARY").withColumn("sender", F.spark_partition_id())
+    while senders > 1:
+        sums = sums.groupBy("part", F.floor(F.col("sender") / SUMMED_AT_ONCE).cast("int").alias("sender")).applyInPandas(
+            add, "part INT, sender INT, sums BINARY"
+        )
+        senders = -(-senders // SUMMED_AT_ONCE)
+    sums = sums.toPandas().sort_values("part")
     return np.concatenate([np.frombuffer(part) for part in sums["sums"]]).reshape(shape) if len(sums) else np.zeros(shape)
 
 
@@ -312,6 +320,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = COSIN
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found, all columns."""
-    leaked = written(find_leaks(documents, benchmark).select("doc_id").distinct(), "leaked-documents")
-    return documents.join(leaked, "doc_id", "left_anti")
+    """The documents in which no benchmark item was found, all columns.
+
+    Rows without ``doc_id`` are told apart by their texts.
+    """
+    key = "key"
+    while key in documents.columns:
+        key += "_"
+    leaks = find_leaks(documents.select(own_key().alias("doc_id"), "text"), benchmark)
+    leaked = written(leaks.select(F.col("doc_id").alias(key)).distinct(), "leaked-documents")
+    return documents.withColumn(key, own_key()).join(leaked, key, "left_anti").drop(key)

@@ -9,14 +9,22 @@ the same shape.  Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 6
+# The session setting that holds the secret of the pseudonyms.
+KEY_SETTING = "spark.tagloom.pseudonyms.key"
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 # A name such as "password" or "token" and what stands between it and its value.
 CREDENTIAL_NAME = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[^\w\n]{0,8}[=:][^\w\n]{0,8}"
+# International numbers in any grouping; those of country code 1 have ten more digits.
+INTERNATIONAL = r"\+(?:1(?:[ .()/-]{0,3}\d){10}|[2-9](?:[ .()/-]{0,3}\d){7,14})"
+# Country codes by their first digits; all others have three digits.
+COUNTRY_CODE = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}_.+%-])[\p{L}\p{N}_.+%-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "credential": CREDENTIAL_NAME + r"[A-Za-z0-9+/_-]{8,}+",
@@ -25,7 +33,8 @@ PATTERNS = {
     "ip": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)",
     "date": r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-])",
     "ssn": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[^\w\n]{1,6}\d{2,4}|\(\d{3}\)|\d{3}(?=-\d{3}-))[^\w\n]{1,6}\d{3,4}[^\w\n]{1,6}\d{4}(?!\w)",
+    "phone": rf"(?<!\w)(?:{INTERNATIONAL}|(?:\+\d{{1,3}}[^\w\n]{{1,6}}\d{{2,4}}|\(\d{{3}}\)|\d{{3}}(?=-\d{{3}}-)"
+    r"|[2-9]\d\d(?=\.\d{3}\.| \d{3} ))[^\w\n]{1,6}\d{3,4}[^\w\n]{1,6}\d{4})(?!\w)",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
@@ -34,6 +43,20 @@ HINT = r"[0-9@]|AKIA|ASIA|[=:]"
 
 FIRST_DAY = "1800-01-01"
 DAYS = (189, 773)  # 400 Gregorian years have 189 * 773 days
+MOST_WALKS = 64
+
+
+def session_key(spark: SparkSession) -> str:
+    """The secret from ``KEY_SETTING``.
+
+    A session without one draws its own, so its pseudonyms agree with each
+    other but with those of no other session.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -108,10 +131,11 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _numbers(value: Column, key: str) -> Column:
-    """Phone and social security numbers; a country code before ten digits stays."""
+    """Phone and social security numbers; the country code of a number with + stays."""
     digits = _digits(value)
-    own = F.right(digits, F.least(F.length(digits), F.lit(10)))
-    return in_layout(value, F.concat(F.left(digits, F.length(digits) - F.length(own)), permuted_digits(own, key)))
+    code = F.when(value.startswith("+"), F.regexp_extract(digits, f"^(?:{COUNTRY_CODE})", 0)).otherwise("")
+    own = F.substring(digits, F.length(code) + 1, F.length(digits))
+    return in_layout(value, F.concat(code, permuted_digits(own, key)))
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -122,12 +146,30 @@ def _ip(value: Column, key: str) -> Column:
     )
 
 
+def _late_day(day: Column, key: str) -> Column:
+    """A day after the 12th of its month moved within the days of that kind.
+
+    The permutation is repeated until it meets such a day, which takes fewer
+    than two turns on average and more than ``MOST_WALKS`` once in 10^26 cases.
+    """
+    move = lambda of: permuted(of, *(F.lit(n).cast("bigint") for n in DAYS), key)
+    late = lambda of: F.dayofmonth(F.date_add(F.lit(FIRST_DAY).cast("date"), of.cast("int"))) > 12
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(MOST_WALKS)), move(day), lambda at, _: F.when(late(at), at).otherwise(move(at))
+    )
+
+
 def _date(value: Column, key: str) -> Column:
+    """Dates moved within 400 years.
+
+    Dates with slashes put the month first where that is possible, so those that
+    can only put the day first are moved among themselves.
+    """
     moved = value
     for layout in ("dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy", "yyyy-MM-dd"):
         shape = "^" + layout.replace(".", r"\.").replace("d", r"\d").replace("M", r"\d").replace("y", r"\d") + "$"
         day = F.datediff(F.try_to_date(value, layout), F.lit(FIRST_DAY).cast("date")).cast("bigint")
-        other = permuted(day, *(F.lit(n).cast("bigint") for n in DAYS), key)
+        other = _late_day(day, key) if layout == "dd/MM/yyyy" else permuted(day, *(F.lit(n).cast("bigint") for n in DAYS), key)
         written = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), other.cast("int")), layout)
         moved = F.when(value.rlike(shape) & day.between(0, DAYS[0] * DAYS[1] - 1), written).otherwise(moved)
     return moved
@@ -161,7 +203,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike("[A-Za-z]") | value.rlike(r"^\d{32,}$"), _credential(value, key))
         .when(value.rlike(whole["ip"]), _ip(value, key))
         .when(value.rlike(whole["date"]), _date(value, key))
-        .when(value.rlike(r"^\+|\(|^\d{3}-"), _numbers(value, key))
+        .when(value.startswith("+") | (F.length(_digits(value)) < 13), _numbers(value, key))
         .otherwise(_card(value, key))
     )
 

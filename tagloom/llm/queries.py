@@ -21,8 +21,6 @@ SHARDS = 24
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 3, 1
 QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
 QUALITY_THRESHOLD = 0.3
-# The session setting that holds the secret of the pseudonyms.
-PSEUDONYM_KEY = "spark.tagloom.pseudonyms.key"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,7 +100,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text with personal data replaced by pseudonyms."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymise(documents, spark.conf.get(PSEUDONYM_KEY, "tagloom"), count="n_replaced")
+    return pseudonyms.pseudonymise(documents, pseudonyms.session_key(spark), count="n_replaced")
 
 
 def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,6 +72,40 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert moved.agg(F.count_distinct("p"), F.min("p"), F.max("p")).first() == (146097, 0, 146096)
 
 
+def test_phone_numbers_in_any_grouping_get_pseudonyms(spark):
+    # Phone numbers made up for the test; each row holds one number in two layouts, or one that has no other.
+    rows = [
+        ("+18265554081", "+1 (826) 555-4081"), ("826.555.4081", "826 555 4081"), ("+33 1 23 45 67 89", "+33123456789"),
+        ("+49 30 12345678", "+49 (30) 1234-5678"), ("+34 612 345 678", "+34.612.345.678"), ("+353 1 234 5678", "+35312345678"),
+    ]
+    digits = lambda text: "".join(c for c in text if c.isdigit())
+    shape = lambda text: "".join("0" if c.isdigit() else c for c in text)
+    frame = spark.createDataFrame([(i, f"call {a}, or {b}.") for i, (a, b) in enumerate(rows)], "doc_id INT, text STRING")
+    got = {r.doc_id: r.text for r in pseudonyms.pseudonymise(frame, "key").collect()}
+    for i, (a, b) in enumerate(rows):
+        first, second = got[i][5:-1].split(", or ")
+        assert (shape(first), shape(second)) == (shape(a), shape(b))
+        assert digits(first) == digits(second) != digits(a)
+    assert got[0].startswith("call +1") and got[5].startswith("call +353 ")
+
+
+def test_different_slash_dates_stay_different(spark):
+    days = spark.range(12_000).select(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    dates = days.select(F.explode(F.array(*(F.date_format("day", f) for f in ("dd/MM/yyyy", "MM/dd/yyyy")))).alias("text")).distinct()
+    moved = pseudonyms.pseudonymise(dates, "key")
+    assert moved.distinct().count() == dates.count()
+    assert moved.where(F.coalesce(F.try_to_date("text", "dd/MM/yyyy"), F.try_to_date("text", "MM/dd/yyyy")).isNull()).isEmpty()
+
+
+def test_a_session_without_a_key_draws_one_for_itself(spark):
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    drawn = pseudonyms.session_key(spark)
+    assert len(drawn) == 64 and pseudonyms.session_key(spark) == drawn
+    spark.conf.set(pseudonyms.KEY_SETTING, "own")
+    assert pseudonyms.session_key(spark) == "own"
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
 def test_ablations_count_what_a_rule_alone_rejects(documents):
     ledger = quality_rules.rule_ledger(documents)
     kept = {r.doc_id for r in quality_rules.apply_policy(ledger).where("kept").collect()}
@@ -137,3 +171,24 @@ def test_passages_without_their_end_are_leaks_if_the_benchmark_has_no_answers(sp
     found = lambda benchmark: {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()}
     assert found(items.drop("answer")) == {(90, 1), (91, 1)}
     assert found(items) == {(91, 1)}
+
+
+def test_leaks_in_capitals_and_in_rows_without_an_id_are_dropped(spark):
+    item = " ".join(f"été{i} größe{i}" for i in range(12))
+    rows = [(i, " ".join(f"d{i}w{j}" for j in range(90)), "x") for i in range(30)]
+    rows += [(90, f"{BASE} {item.upper().replace('SS', 'ß')} {BASE}", "x"), (None, f"{BASE} {item}", "x"), (None, BASE, "x")]
+    documents = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, key STRING")
+    benchmark = spark.createDataFrame([(1, item)], "item_id BIGINT, text STRING")
+    kept = decontamination.without_leaks(documents, benchmark)
+    assert kept.columns == documents.columns
+    assert sorted((r.doc_id, r.text) for r in kept.where("doc_id IS NOT NULL").collect()) == [r[:2] for r in rows[:30]]
+    assert [r.text for r in kept.where("doc_id IS NULL").collect()] == [BASE]
+    assert decontamination.without_leaks(documents.where("false"), benchmark).count() == 0
+
+
+def test_sums_of_many_tasks_are_added_in_steps(spark):
+    item = " ".join(f"item{i}" for i in range(20))
+    documents = spark.createDataFrame([(i, f"{item} d{i}") for i in range(80)], "doc_id BIGINT, text STRING").repartition(40)
+    vocabulary, _ = decontamination.read_items(spark.createDataFrame([(1, item)], "item_id BIGINT, text STRING"))
+    numbered = decontamination.numbered_words(documents, vocabulary)
+    assert decontamination.word_weights(numbered, "<u2", 21).tolist() == [0.0] * 21
