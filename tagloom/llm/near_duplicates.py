@@ -118,15 +118,17 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
 
     The leader is the text whose buckets hold the most texts.  In a group of
     edited copies that is the text closest to all others, mostly the original.
+    Sizes and leaders are written first, so that Spark can split a bucket with
+    very many texts when it joins them.
     """
     rows = texts.select("id", F.posexplode("bands").alias("band", "bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = written(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
     shared = written(rows.join(sizes, "bucket"), "shared")
     reach = shared.groupBy("id").agg(F.sum("n").alias("reach"))
     leaders = shared.select("bucket", "id").join(reach, "id").groupBy("bucket").agg(
         F.max(F.struct("reach", F.bitwise_not("id").alias("inverse"))).alias("top")
     ).select("bucket", F.bitwise_not("top.inverse").alias("leader"), "top.reach")
-    return written(shared.join(leaders, "bucket"), "buckets")
+    return written(shared.join(written(leaders, "leaders"), "bucket"), "buckets")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
