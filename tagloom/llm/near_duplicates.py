@@ -240,7 +240,8 @@ def _pairs_by_rare_shingles(sets: DataFrame, roots: DataFrame, similarity: float
     mixed = held.groupBy("run", "root").agg(F.count("*").alias("n")).groupBy("run").agg(
         F.count("*").alias("classes"), F.max_by("root", F.struct("n", "root")).alias("main")
     ).where("classes > 1")
-    held = held.join(mixed.select("run", "main"), "run").join(sets.select("id", "sketch"), "id").withColumn(
+    mixed = written(mixed.select("run", "main"), "mixed-shingles")
+    held = held.join(mixed, "run").join(sets.select("id", "sketch"), "id").withColumn(
         "main", F.col("main") == F.col("root")
     )
     share = 2 * similarity / (1 + similarity)
