@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from tagloom.operators import topk
 from tagloom.operators.topk import block_counts, in_block, top_k_inner_product
 
 
@@ -26,3 +27,34 @@ def test_pairs_of_a_very_active_user_are_spread(spark):
     best = {(u, int(t)) for u in range(1, n_users) for t in np.argsort(-scores[u])[:5]}
     found = top_k_inner_product(spark, users, tags, 5, 3, exclusions=excluded, **sizes)
     assert {(r.qid, r.item_id) for r in found.collect()} == best
+
+
+class Counted:
+    """Vectors that count how many of their rows are read."""
+
+    def __init__(self, vectors):
+        self.vectors, self.rows = vectors, 0
+
+    def __getitem__(self, rows):
+        self.rows += len(rows)
+        return self.vectors[rows]
+
+
+def test_a_search_scores_few_of_many_items():
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(200_000, 4)).astype("f4").astype("f8")
+    items = topk._NearItems(rng.permutation(len(vectors)), vectors)
+    scores = items.vectors @ np.array([1.0, -2.0, 0.5, 0.0])
+    items.vectors = Counted(items.vectors)
+    none = np.zeros(0, np.int64)
+    _, found, _, _ = topk._search(items, np.array([[1.0, -2.0, 0.5, 0.0]]), lambda q, i: (scores[i], scores[i]), (none, none), 20)
+    assert found.tolist() == np.argsort(-scores)[:20].tolist()
+    assert items.vectors.rows < len(vectors) / 10
+
+
+def test_equal_scores_go_to_the_smallest_ids(spark):
+    tags = spark.range(3000).selectExpr("id AS item_id", "array(float(1), float(id % 2)) AS ivec")
+    users = spark.createDataFrame([(1, [0.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, -1.0])], "qid BIGINT, qvec ARRAY<DOUBLE>")
+    seen = spark.createDataFrame([(1, 0), (2, 3)], "qid BIGINT, item_id BIGINT")
+    found = top_k_inner_product(spark, users, tags, 3, 2, exclusions=seen).orderBy("qid", "rank").collect()
+    assert [(r.qid, r.item_id) for r in found] == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 5), (2, 7), (3, 0), (3, 2), (3, 4)]
