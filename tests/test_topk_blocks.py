@@ -58,3 +58,11 @@ def test_equal_scores_go_to_the_smallest_ids(spark):
     seen = spark.createDataFrame([(1, 0), (2, 3)], "qid BIGINT, item_id BIGINT")
     found = top_k_inner_product(spark, users, tags, 3, 2, exclusions=seen).orderBy("qid", "rank").collect()
     assert [(r.qid, r.item_id) for r in found] == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 5), (2, 7), (3, 0), (3, 2), (3, 4)]
+
+
+def test_a_few_queries_share_out_many_items():
+    sizes = dict(queries_per_block=200_000, items_per_block=2_000_000, exclusions_per_block=5_000_000)
+    query_blocks, item_blocks = block_counts(1_500, 1_000_000, 0, slots=12, **sizes)
+    assert query_blocks * item_blocks >= 12
+    # Many queries: no more copies of the items than four for each task slot.
+    assert block_counts(2_000_000, 1_000_000, 0, slots=12, **sizes) == (48, 1)
