@@ -1,31 +1,57 @@
-"""A bounded sample of labelled documents for fitting a classifier."""
+"""Labelled documents for fitting a classifier."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.llm.work_tables import written
+
 
 def fold(doc_id: str, folds: int):
     """The fold of a document: a fixed hash of its id written as text."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(folds))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable, rows: int) -> DataFrame:
-    """``text`` and ``label`` of at most ``rows`` labelled documents.
+def labelled_ids(labels: DataFrame, label: str, usable) -> DataFrame:
+    """``doc_id`` and ``label`` of the documents labelled 0 or 1.
 
-    ``usable`` is a condition on ``doc_id``.  The documents with the smallest
-    hashes of their ids are taken, so the sample does not depend on the layout
-    of the tables.  Labels other than 0 and 1 are ignored; a document labelled
-    twice takes the larger label.  The chosen ids are few by construction and
-    are broadcast, so texts are not shuffled.
+    ``usable`` is a condition on ``doc_id``.  A document labelled twice takes
+    the larger label.
     """
-    chosen = (
+    return (
         labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(label).alias("label"))
         .where(F.col("label").isin(0, 1) & usable)
         .groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
+
+
+def labelled_parts(documents: DataFrame, labels: DataFrame, label: str, usable, part_rows: int) -> tuple[DataFrame, int]:
+    """All labelled documents in parts of about ``part_rows``, and the number of
+    parts.
+
+    Returns (part, doc_id, text, label, held_back).  Parts follow a hash of the
+    id, so they do not depend on the layout of the tables.  Every fifth document
+    of a part is marked ``held_back``.
+    """
+    chosen = written(labelled_ids(labels, label, usable), "labelled-ids")
+    parts = max(1, -(-chosen.count() // part_rows))
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(chosen, "doc_id")
+    place = F.row_number().over(Window.partitionBy("part").orderBy("doc_id")) - 1
+    placed = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")).select(
+        "part", "doc_id", "text", "label", (place % 5 == 0).alias("held_back")
+    )
+    return written(placed, "labelled-documents"), parts
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable, rows: int) -> DataFrame:
+    """``text`` and ``label`` of at most ``rows`` labelled documents.
+
+    The documents with the smallest hashes of their ids are taken, so the sample
+    does not depend on the layout of the tables.  The chosen ids are few by
+    construction and are broadcast, so texts are not shuffled.
+    """
+    chosen = labelled_ids(labels, label, usable).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(
         F.broadcast(chosen), "doc_id"
     ).select("doc_id", "text", "label")

@@ -84,24 +84,20 @@ class TextCNN:
         return np.concatenate(found)
 
 
-def _word_evidence(buckets: np.ndarray, first: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Per bucket, a cautious log-odds of label 1 from the rows that contain it."""
+def words_by_label(buckets: np.ndarray, first: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per bucket, how many rows with label 1 and with label 0 contain it."""
     row_of = np.repeat(np.arange(len(labels)), np.diff(first)) * BUCKETS
-    ones, zeros = np.full(BUCKETS, 0.5), np.full(BUCKETS, 0.5)
+    ones, zeros = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for column in buckets.T:
         cells = np.unique(row_of + column)
         own = labels[cells // BUCKETS]
         ones += np.bincount(cells % BUCKETS, own, BUCKETS)
         zeros += np.bincount(cells % BUCKETS, 1 - own, BUCKETS)
-    share = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
-    return np.maximum(np.log(ones / zeros / share) - 1.5 * np.sqrt(1 / ones + 1 / zeros), 0)
+    return ones, zeros
 
 
-def fit(
-    buckets: np.ndarray, first: np.ndarray, labels: np.ndarray, held_back: np.ndarray,
-    epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 7,
-) -> TextCNN:
-    """Train with Adam; rows marked ``held_back`` only choose the best epoch.
+def untrained(ones: np.ndarray, zeros: np.ndarray, n_ones: int, n_zeros: int, seed: int = 7) -> tuple[TextCNN, np.random.Generator]:
+    """A model to start from, and the random numbers to train it with.
 
     The first dimension of the embeddings starts from how often words occur
     with each label, which lets a few hundred labelled rows suffice.
@@ -114,16 +110,36 @@ def fit(
         np.full((len(WIDTHS), FILTERS), 0.1, np.float32),
         -2.0,
     )
-    train = np.flatnonzero(~held_back)
-    if labels[train].sum() in (0, len(train)):
-        model.weights[:] = 0
-        model.offset = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-        return model
-    words_of_train = np.repeat(~held_back, np.diff(first))
-    kept_first = np.append(0, np.cumsum(np.diff(first)[train]))
-    model.embedding[:, 0] = 0.3 * _word_evidence(buckets[words_of_train], kept_first, labels[train])
+    # A cautious log-odds of label 1 for the rows that contain a word.
+    ones, zeros, share = ones + 0.5, zeros + 0.5, (n_ones + 1) / (n_zeros + 1)
+    model.embedding[:, 0] = 0.3 * np.maximum(np.log(ones / zeros / share) - 1.5 * np.sqrt(1 / ones + 1 / zeros), 0)
     for kernel in model.filters:
         kernel[:, 0] = np.abs(kernel[:, 0]) + 0.5 / len(kernel)
+    return model, random
+
+
+def as_rows(model: TextCNN) -> np.ndarray:
+    """All values of a model in rows of ``DIMENSIONS``, the embeddings first."""
+    rest = [*(k.ravel() for k in model.filters), model.bias.ravel(), model.weights.ravel(), np.full(DIMENSIONS, model.offset)]
+    return np.vstack([model.embedding, np.concatenate(rest).reshape(-1, DIMENSIONS)])
+
+
+def from_rows(rows: np.ndarray) -> TextCNN:
+    rest, parts = rows[BUCKETS:].ravel(), []
+    for shape in [*((w, DIMENSIONS, FILTERS) for w in WIDTHS), *2 * [(len(WIDTHS), FILTERS)]]:
+        size = int(np.prod(shape))
+        parts.append(rest[:size].reshape(shape).astype(np.float32))
+        rest = rest[size:]
+    return TextCNN(rows[:BUCKETS].astype(np.float32), parts[:-2], *parts[-2:], float(rest[0]))
+
+
+def train(
+    model: TextCNN, random: np.random.Generator, buckets: np.ndarray, first: np.ndarray, labels: np.ndarray,
+    held_back: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01,
+) -> TextCNN:
+    """Train ``model`` further with Adam; rows marked ``held_back`` only choose
+    the best epoch."""
+    train = np.flatnonzero(~held_back)
 
     def part(rows):
         sizes = np.diff(first)[rows]
