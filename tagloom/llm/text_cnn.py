@@ -189,3 +189,17 @@ def train(
             best = (model.embedding.copy(), [k.copy() for k in model.filters], model.bias.copy(),
                     model.weights.copy(), model.offset)
     return TextCNN(*best)
+
+
+def fit(buckets: np.ndarray, first: np.ndarray, labels: np.ndarray, held_back: np.ndarray, **settings) -> TextCNN:
+    """A model of rows that fit in memory; see :func:`train` for ``settings``."""
+    kept = np.flatnonzero(~held_back)
+    own_first = np.append(0, np.cumsum(np.diff(first)[kept]))
+    ones = labels[kept].sum()
+    words = words_by_label(buckets[np.repeat(~held_back, np.diff(first))], own_first, labels[kept])
+    model, random = untrained(*words, ones, len(kept) - ones)
+    if ones in (0, len(kept)):
+        model.weights[:] = 0
+        model.offset = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+        return model
+    return train(model, random, buckets, first, labels, held_back, **settings)
