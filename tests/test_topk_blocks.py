@@ -66,3 +66,18 @@ def test_a_few_queries_share_out_many_items():
     assert query_blocks * item_blocks >= 12
     # Many queries: no more copies of the items than four for each task slot.
     assert block_counts(2_000_000, 1_000_000, 0, slots=12, **sizes) == (48, 1)
+
+
+def test_near_queries_share_a_short_list_that_holds_their_best_items():
+    rng = np.random.default_rng(4)
+    middles = 3 * np.eye(5)
+    vectors = middles[rng.integers(0, 5, 60_000)] + rng.normal(0, 0.1, (60_000, 5))
+    queries = middles[rng.integers(0, 5, 400)] + rng.normal(0, 0.1, (400, 5))
+    items = topk._NearItems(rng.permutation(len(vectors)), vectors)
+    wanted = rng.integers(5, 30, len(queries))
+    groups = topk._short_lists(items, queries, wanted)
+    assert sorted(np.concatenate([some for some, _ in groups])) == list(range(len(queries)))
+    assert sum(len(some) * len(rows) for some, rows in groups) < len(queries) * len(vectors) / 20
+    for some, rows in groups:
+        for query in some:
+            assert set(np.argsort(-(items.vectors @ queries[query]))[: wanted[query]]) <= set(rows)
