@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.work_tables import written
@@ -26,22 +29,38 @@ def labelled_ids(labels: DataFrame, label: str, usable) -> DataFrame:
     )
 
 
+PARTS = "documents ARRAY<STRUCT<doc_id: BIGINT, text: STRING, label: INT, held_back: BOOLEAN>>"
+
+
+def _as_part(texts: pa.Table, ids: pa.Table) -> pa.Table:
+    """The labelled ones of some documents, by id, as one row."""
+    at = pc.index_in(texts.column("doc_id"), ids.column("doc_id").combine_chunks())
+    known = texts.append_column("label", ids.column("label").take(at)).filter(at.is_valid()).sort_by("doc_id")
+    columns = [known.column(name).combine_chunks() for name in ("doc_id", "text", "label")]
+    columns.append(pa.array(np.arange(len(known)) % 5 == 0))
+    documents = pa.StructArray.from_arrays(columns, ["doc_id", "text", "label", "held_back"])
+    return pa.table({"documents": pa.ListArray.from_arrays(pa.array([0, len(known)], pa.int32()), documents)})
+
+
 def labelled_parts(documents: DataFrame, labels: DataFrame, label: str, usable, part_rows: int) -> tuple[DataFrame, int]:
     """All labelled documents in parts of about ``part_rows``, and the number of
     parts.
 
-    Returns (part, doc_id, text, label, held_back).  Parts follow a hash of the
+    Each part is one row (see ``PARTS``), so that it can be read again and again
+    without a shuffle; the texts are shuffled once.  Parts follow a hash of the
     id, so they do not depend on the layout of the tables.  Every fifth document
     of a part is marked ``held_back``.
     """
     chosen = written(labelled_ids(labels, label, usable), "labelled-ids")
     parts = max(1, -(-chosen.count() // part_rows))
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(chosen, "doc_id")
-    place = F.row_number().over(Window.partitionBy("part").orderBy("doc_id")) - 1
-    placed = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")).select(
-        "part", "doc_id", "text", "label", (place % 5 == 0).alias("held_back")
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where(usable)
+    # More tasks than parts, so that few tasks get two; a fixed number keeps small
+    # parts from being put together.
+    texts, chosen = (
+        side.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")).repartition(4 * parts, "part").groupBy("part")
+        for side in (texts, chosen)
     )
-    return written(placed, "labelled-documents"), parts
+    return written(texts.cogroup(chosen).applyInArrow(_as_part, PARTS), "labelled-documents"), parts
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable, rows: int) -> DataFrame:

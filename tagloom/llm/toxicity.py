@@ -107,31 +107,35 @@ def _count_words(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return totals[0], totals[1]
 
 
-def _train_on_parts(rows: DataFrame, parts: int, model: text_cnn.TextCNN, random: np.random.Generator, epochs: int) -> text_cnn.TextCNN:
+def _train_on_parts(parts: DataFrame, model: text_cnn.TextCNN, random: np.random.Generator, epochs: int) -> text_cnn.TextCNN:
     """Train on each part by itself and take the mean of the results.
 
     A value that only some parts have changed, such as the embedding of a rare
     word, is the mean of those parts.
     """
-    shared = share(rows.sparkSession, (model, random.bit_generator.state))
+    shared = share(parts.sparkSession, (model, random.bit_generator.state))
     names = [f"v{j}" for j in range(text_cnn.DIMENSIONS)]
 
-    def train(part: pa.Table) -> pa.Table:
+    def train(part: pa.Table) -> pa.RecordBatch:
         start, state = shared_value(shared)
         random = np.random.default_rng()
         random.bit_generator.state = state
         before = text_cnn.as_rows(start)
-        part = part.sort_by("doc_id")
         labels, held_back = part.column("label").to_numpy().astype(float), part.column("held_back").to_numpy()
         after = text_cnn.as_rows(text_cnn.train(
             text_cnn.from_rows(before.copy()), random, *_hashed(part, SpanHasher()), labels, held_back, epochs
         ))
         at = np.flatnonzero((after != before).any(axis=1))
-        return pa.table([pa.array(at), *map(pa.array, after[at].T.astype(float, order="C"))], names=["at", *names])
+        return pa.RecordBatch.from_arrays([pa.array(at), *map(pa.array, after[at].T.astype(float, order="C"))], ["at", *names])
 
-    # More tasks than parts, so that few tasks get two; a fixed number keeps small
-    # parts from being put together.
-    trained = rows.repartition(4 * parts, "part").groupBy("part").applyInArrow(train, "at BIGINT, " + ", ".join(f"{v} DOUBLE" for v in names))
+    def train_each(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                documents = batch.column("documents").slice(i, 1).flatten()
+                if len(documents):
+                    yield train(pa.table(documents.flatten(), names=[field.name for field in documents.type]))
+
+    trained = parts.mapInArrow(train_each, "at BIGINT, " + ", ".join(f"{v} DOUBLE" for v in names))
     found = trained.groupBy("at").agg(*[F.avg(v).alias(v) for v in names]).toPandas()
     shared.unpersist()
     values = text_cnn.as_rows(model)
@@ -170,7 +174,8 @@ def fit_toxicity_model(
     ``least_positives`` toxic rows there takes the threshold found over all
     languages.
     """
-    rows, parts = labelled_parts(documents, labels, "toxic", usable, part_rows)
+    parts, n_parts = labelled_parts(documents, labels, "toxic", usable, part_rows)
+    rows = parts.select(F.inline("documents"))
     sizes = rows.groupBy("held_back", "label").count().toPandas()
     size = lambda label, where=True: int(sizes["count"][(sizes["label"] == label) & where].sum())
     trained = ~sizes["held_back"].astype(bool)
@@ -178,9 +183,9 @@ def fit_toxicity_model(
     cnn, random = text_cnn.untrained(*_count_words(rows.where("NOT held_back")), ones, zeros)
     if ones and zeros:
         # With more documents fewer passes over them take as many steps.
-        rounds, passes = (1, epochs) if parts == 1 else (3, max(1, epochs // 6))
+        rounds, passes = (1, epochs) if n_parts == 1 else (3, max(1, epochs // 6))
         for _ in range(rounds):
-            cnn = _train_on_parts(rows, parts, cnn, random, passes)
+            cnn = _train_on_parts(parts, cnn, random, passes)
             random = random.spawn(1)[0]
     else:
         cnn.weights[:] = 0
