@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
+import marshal
 import os
 import struct
 
@@ -51,7 +52,13 @@ class Vocabulary:
 
 
 class Transducer:
-    """Encodes pieces of text; states and remembered pieces are bounded."""
+    """Encodes pieces of text; states and remembered pieces are bounded.
+
+    Texts with many words of their own need hundreds of thousands of states, and
+    every Python worker holds them, so they are kept as packed bytes and numbers.
+    Pieces are remembered in two halves.  When the newer one is full the older
+    one is forgotten, so pieces in steady use stay.
+    """
 
     def __init__(self, vocabulary: Vocabulary, most_states: int = 300_000, most_pieces: int = 400_000):
         self.vocabulary = vocabulary
@@ -60,25 +67,30 @@ class Transducer:
         self.starts = {token[:i] for token in self.ranks for i in range(1, len(token))}
         self.reachable: dict[bytes, bool] = {}
         self.halves: dict[bytes, list[bytes]] = {}
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
+        self.neighbours: dict[int, bool] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
+        self.older_pieces: dict[str, tuple[int, ...]] = {}
         self._reset()
 
     def _reset(self) -> None:
-        self.states = {}
-        self.readings = []
-        self.arcs = []
-        self.endings = {}
+        self.states: dict[bytes, int] = {}
+        self.readings: list[bytes] = []
+        # By state and byte: the next state, and above it the place in ``emitted``.
+        # By ``~state``: the place of what an input that ends there still emits.
+        self.arcs: dict[int, int] = {}
+        self.emissions: dict[tuple[int, ...], int] = {(): 0}
+        self.emitted: list[tuple[int, ...]] = [()]
         self.begin = self._state((None, ((b"",),)))
 
     def _state(self, state) -> int:
         """The number of a state: the last emitted token, and per reading the
         tokens not yet emitted followed by the bytes of an unfinished one."""
-        number = self.states.get(state)
+        # Version 2 writes equal values as equal bytes.
+        packed = marshal.dumps(state, 2)
+        number = self.states.get(packed)
         if number is None:
-            number = self.states[state] = len(self.readings)
-            self.readings.append(state)
-            self.arcs.append({})
+            number = self.states[packed] = len(self.readings)
+            self.readings.append(packed)
         return number
 
     def _edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
@@ -122,16 +134,16 @@ class Transducer:
             known = self.reachable[right] = self.vocabulary.merge(right) == [right]
         if not known or left is None:
             return known
-        pair = (left, right)
+        pair = self.ranks[left] << 32 | self.ranks[right]
         known = self.neighbours.get(pair)
         if known is None:
-            if len(self.neighbours) > 4 * self.most_states:
+            if len(self.neighbours) > 2 * self.most_states:
                 self.neighbours.clear()
             known = self.neighbours[pair] = self._stay_apart(left, right)
         return known
 
-    def _arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        last, readings = self.readings[state]
+    def _arc(self, state: int, byte: int) -> int:
+        last, readings = marshal.loads(self.readings[state])
         found = []
         for reading in readings:
             grown = reading[-1] + bytes((byte,))
@@ -142,21 +154,28 @@ class Transducer:
         emitted = []
         while len(found[0]) > 1:
             token = found[0][0]
-            if any(reading[0] is not token and reading[0] != token or len(reading) == 1 for reading in found):
+            if any(reading[0] != token or len(reading) == 1 for reading in found):
                 last = None if all(len(reading) > 1 for reading in found) else last
                 break
             last = token
             emitted.append(self.ranks[token])
             found = [reading[1:] for reading in found]
-        arc = self.arcs[state][byte] = (self._state((last, tuple(found))), tuple(emitted))
+        arc = self.arcs[state << 8 | byte] = self._place(tuple(emitted)) << 32 | self._state((last, tuple(found)))
         return arc
 
+    def _place(self, ranks: tuple[int, ...]) -> int:
+        place = self.emissions.get(ranks)
+        if place is None:
+            place = self.emissions[ranks] = len(self.emitted)
+            self.emitted.append(ranks)
+        return place
+
     def _ending(self, state: int) -> tuple[int, ...]:
-        ending = self.endings.get(state)
-        if ending is None:
-            whole = next(reading for reading in self.readings[state][1] if reading[-1] == b"")
-            ending = self.endings[state] = tuple(self.ranks[token] for token in whole[:-1])
-        return ending
+        place = self.arcs.get(~state)
+        if place is None:
+            whole = next(reading for reading in marshal.loads(self.readings[state])[1] if reading[-1] == b"")
+            place = self.arcs[~state] = self._place(tuple(self.ranks[token] for token in whole[:-1]))
+        return self.emitted[place]
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         rank = self.ranks.get(piece)
@@ -165,12 +184,14 @@ class Transducer:
         if len(self.readings) > self.most_states:
             self._reset()
         out: list[int] = []
-        state, arcs = self.begin, self.arcs
+        state, known_arc, emitted = self.begin, self.arcs.get, self.emitted
         for byte in piece:
-            arc = arcs[state].get(byte) or self._arc(state, byte)
-            state = arc[0]
-            if arc[1]:
-                out.extend(arc[1])
+            arc = known_arc(state << 8 | byte)
+            if arc is None:
+                arc = self._arc(state, byte)
+            state = arc & 0xFFFFFFFF
+            if arc != state:
+                out.extend(emitted[arc >> 32])
         out.extend(self._ending(state))
         return tuple(out)
 
@@ -180,10 +201,13 @@ class Transducer:
         for piece in pieces:
             ids = known.get(piece)
             if ids is None:
-                if len(known) >= self.most_pieces:
-                    known.clear()
-                ids = self.encode_piece(piece.encode("utf-8"))
+                ids = self.older_pieces.get(piece)
+                if ids is None:
+                    ids = self.encode_piece(piece.encode("utf-8"))
                 if len(piece) <= 64:
+                    if 2 * len(known) >= self.most_pieces:
+                        self.older_pieces, self.pieces = known, {}
+                        known = self.pieces
                     known[piece] = ids
             extend(ids)
         return out

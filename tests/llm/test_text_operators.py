@@ -1,7 +1,9 @@
 """Text operators against brute-force versions, on small and odd input."""
 
 import io
+import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -86,6 +88,22 @@ def test_ids_equal_the_library_and_decode_back(vocabulary):
     assert transducer.encode(split("a" * 5000)) == library.encode_ordinary("a" * 5000)
 
 
+def test_a_worker_holds_the_states_of_rare_words_in_little_memory(vocabulary):
+    transducer = byte_bpe.Transducer(vocabulary)
+    # Made up for this test: words that occur once.
+    letters = random.Random(3)
+    words = ["".join(letters.choices("etaoinshrdlu", k=9)) for _ in range(6000)]
+    tracemalloc.start()
+    try:
+        transducer.encode(words)
+        used, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert used / len(transducer.readings) < 800
+    assert transducer.encode(words) == [i for w in words for i in transducer.encode_piece(w.encode())]
+
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, 5), min_size=1, max_size=20), st.lists(st.integers(0, 5), max_size=30))
 def test_common_subsequence(left, right):
